@@ -32,11 +32,20 @@ def describe_columns(df: DataFrame, columns: Sequence[str],
     every number, so a NaN makes mean, deviation and maximum NaN.  The
     deviation is null below two values.
     """
+    pivots = _integral_pivots(df, columns)
     aggs = []
     for i, name in enumerate(columns):
         c = F.col(name).cast("double")
-        aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"),
-                 F.stddev_samp(c).alias(f"sd{i}"), F.min(c).alias(f"lo{i}"),
+        if name in pivots:
+            # Deviations of large integers (ids) lose digits in double
+            # arithmetic; centre them on a nearby value first, exactly.
+            shifted = (F.col(name) - F.lit(pivots[name])).cast("double")
+            mean = F.avg(shifted) + F.lit(float(pivots[name]))
+            spread = F.stddev_samp(shifted)
+        else:
+            mean, spread = F.avg(c), F.stddev_samp(c)
+        aggs += [F.count(c).alias(f"n{i}"), mean.alias(f"mean{i}"),
+                 spread.alias(f"sd{i}"), F.min(c).alias(f"lo{i}"),
                  F.max(c).alias(f"hi{i}")]
     agg = df.groupBy(*group_by).agg(*aggs) if group_by else df.agg(*aggs)
     body = ", ".join(f"{_lit(n)}, n{i}, mean{i}, sd{i}, lo{i}, hi{i}" for i, n in enumerate(columns))
@@ -44,6 +53,18 @@ def describe_columns(df: DataFrame, columns: Sequence[str],
     return agg.selectExpr(*[_q(g) for g in group_by], stack)
 
 
+def _integral_pivots(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """A value of each integer column taken from one row (a one-row read)."""
+    types = dict(df.dtypes)
+    integral = [c for c in columns if types[c] in ("bigint", "int", "smallint", "tinyint")]
+    if not integral:
+        return {}
+    row = df.select(*integral).limit(1).collect()
+    if not row:
+        return {}
+    return {c: int(row[0][c]) for c in integral if row[0][c] is not None}
+
+
 def describe_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count of non-null values, and the smallest and largest value, per string column.
 
