@@ -15,7 +15,7 @@ from pyspark.ml.feature import (HashingTF, IDF, IDFModel, IndexToString, StopWor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triage.functions.vectors import nonzero_entries, to_array, weighted_entries
+from triage.functions.vectors import first_index, nonzero_entries, weighted_entries, with_stored
 
 NUM_BUCKETS = 1000
 
@@ -100,13 +100,20 @@ def terms(df: DataFrame, text: str, output: str = "tokens") -> DataFrame:
 
 
 def term_buckets(df: DataFrame, text: str, num_buckets: int = NUM_BUCKETS) -> DataFrame:
-    """Adds ``entries``: the (bucket, value) pairs of a row's non-empty buckets."""
+    """Adds ``entries``: the (bucket, value) pairs of a row's non-empty buckets.
+
+    Explode the entries with an outer generator (``inline_outer``) and drop
+    the null row afterwards: an inner generator makes the optimizer infer a
+    "has entries" filter and push it below earlier shuffles, where it would
+    run the whole featurizer an extra time.
+    """
     stages = text_stages(text, num_buckets)
     out = df
     for stage in stages:
         out = stage.transform(out)
-    return (out.withColumn("entries", nonzero_entries(F.col(stages[-1].getOutputCol())))
-            .drop(*[s.getOutputCol() for s in stages]))
+    out = with_stored(out, stages[-1].getOutputCol(), "_stored")
+    return (out.withColumn("entries", nonzero_entries(F.col("_stored")))
+            .drop("_stored", *[s.getOutputCol() for s in stages]))
 
 
 def bucket_of_terms(df: DataFrame, term: str, output: str = "bucket",
@@ -117,10 +124,10 @@ def bucket_of_terms(df: DataFrame, term: str, output: str = "bucket",
     numbers agree with the feature vectors by construction.
     """
     hsh = HashingTF(numFeatures=num_buckets, inputCol="_one_term", outputCol="_one_count")
-    with_vec = hsh.transform(df.withColumn("_one_term", F.array(F.col(term))))
-    return (with_vec.withColumn(output, (F.array_position(to_array(F.col("_one_count")), 1.0) - 1)
-                                .cast("int"))
-            .drop("_one_term", "_one_count"))
+    with_vec = with_stored(hsh.transform(df.withColumn("_one_term", F.array(F.col(term)))),
+                           "_one_count", "_one_stored")
+    return (with_vec.withColumn(output, first_index(F.col("_one_stored")).cast("int"))
+            .drop("_one_term", "_one_count", "_one_stored"))
 
 
 def fit_idf(term_counts: DataFrame, input_col: str, output: str = "features") -> IDFModel:
@@ -142,9 +149,14 @@ def idf_table(model: IDFModel) -> DataFrame:
 
 
 def tf_idf_entries(df: DataFrame, counts: str, weights: str) -> DataFrame:
-    """(bucket, weight) rows for each non-zero count of each row, weight = count * idf."""
-    entries = weighted_entries(F.col(counts), F.col(weights))
-    return df.withColumn("_e", F.explode(entries))
+    """Adds ``_e`` (bucket, count, weight), one row per non-zero count of each row.
+
+    weight = count * idf, so a bucket whose idf is 0 keeps its row.
+    """
+    stored = with_stored(with_stored(df, counts, "_c_stored"), weights, "_w_stored")
+    entries = weighted_entries(F.col("_c_stored"), F.col("_w_stored"))
+    return (stored.select("*", F.explode_outer(entries).alias("_e"))
+            .where(F.col("_e").isNotNull()).drop("_c_stored", "_w_stored"))
 
 
 # ---------------------------------------------------------------- numeric

@@ -1,0 +1,21 @@
+"""Spreading narrow inputs over the cluster before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin repartition only when the input has fewer partitions than cores.
+
+    Tokenizing, hashing and scoring cost far more per row than reading, so an
+    input that arrives in a few large splits (one big file with a single row
+    group, say) would leave most cores idle.  A large input that is already
+    split finely is returned unchanged, so this adds no shuffle at scale.
+    The round-robin shuffle sorts rows locally first, so a retried task
+    rebuilds the same partitions.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

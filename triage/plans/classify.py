@@ -21,6 +21,7 @@ from triage.operators import features as feat
 from triage.operators import metrics
 from triage.operators import models as mdl
 from triage.operators.cleaning import drop_null_rows
+from triage.operators.partitioning import spread
 from triage.operators.split import train_test_split
 
 LABEL_INDEX = "label_index"
@@ -134,7 +135,7 @@ def evaluate_text(df: DataFrame, text: str, label: str, key: str,
         for algorithm in algorithms:
             model = fit_model(featurized, algorithm, seed, **params)
             out.append(Evaluation(algorithm, model, featurized.labels, featurized.train_rows,
-                                  label, model.transform(test)))
+                                  label, model.transform(spread(test))))
         return out
     finally:
         featurized.release()

@@ -56,6 +56,8 @@ def verdicts(model: PipelineModel, inbox: DataFrame) -> DataFrame:
     distinct = (inbox.where(F.col("body").isNotNull())
                 .select(KEY, F.col("body").alias(TEXT))
                 .dropDuplicates([KEY]))
+    # dropDuplicates hash-partitions by msg_id, which also spreads the
+    # scoring work evenly: repeated deliveries are the only shared ids.
     scored = model.transform(distinct)
     return scored.select(KEY, classify.PREDICTED,
                          mdl.predicted_probability().alias("probability"))

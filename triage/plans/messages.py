@@ -16,6 +16,7 @@ from triage.functions.split import TEST, TRAIN
 from triage.functions.text import code_points
 from triage.operators import cleaning, features as feat, metrics, profiling, terms
 from triage.operators import models as mdl
+from triage.operators.partitioning import spread
 from triage.operators.split import assign_side, train_test_split
 from triage.plans import classify
 from triage.session import state_path
@@ -68,7 +69,7 @@ def message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: rows, mean and maximum length in code points, mean token count."""
-    toks = feat.tokens(labelled(spark, data_dir), TEXT, "_tokens")
+    toks = feat.tokens(spread(labelled(spark, data_dir)), TEXT, "_tokens")
     return toks.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg(code_points(F.col(TEXT))).alias("mean_chars"),
@@ -172,7 +173,7 @@ def spam_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tokens and buckets
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages(spark, data_dir).select(KEY, LABEL, TEXT).where(F.col(TEXT).isNotNull())
+    return spread(messages(spark, data_dir).select(KEY, LABEL, TEXT).where(F.col(TEXT).isNotNull()))
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +187,8 @@ def message_tokens_without_stop_words(spark: SparkSession, data_dir: str) -> Dat
 def message_term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, count) for each body and hash bucket it uses."""
     bucketed = feat.term_buckets(_bodies(spark, data_dir), TEXT)
-    return bucketed.select(KEY, F.inline("entries")).select(
-        KEY, F.col("bucket").cast("int"), F.col("value").cast("bigint").alias("count"))
+    return (bucketed.select(KEY, F.inline_outer("entries")).where(F.col("bucket").isNotNull())
+            .select(KEY, F.col("bucket").cast("int"), F.col("value").cast("bigint").alias("count")))
 
 
 def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +200,7 @@ def fit_idf_on_train(spark: SparkSession, data_dir: str):
     """Hashed term counts of training bodies and the IDF model learned from them."""
     train, _ = labelled_split(spark, data_dir)
     stages = feat.text_stages(TEXT)
-    counted = train
+    counted = spread(train)
     for stage in stages:
         counted = stage.transform(counted)
     counts_col = stages[-1].getOutputCol()
@@ -225,21 +226,21 @@ def message_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, weight) of test rows, weighted by training IDF."""
     _, test = labelled_split(spark, data_dir)
     stages, idf = fit_idf_on_train(spark, data_dir)
-    return _tf_idf(test, stages, idf)
+    return _tf_idf(spread(test), stages, idf)
 
 
 def inbox_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, weight) of inbox bodies, weighted by training IDF."""
     stages, idf = fit_idf_on_train(spark, data_dir)
-    inbox = (read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
-             .select(KEY, F.col("body").alias(TEXT)))
+    inbox = spread(read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
+                   .select(KEY, F.col("body").alias(TEXT)))
     return _tf_idf(inbox, stages, idf)
 
 
 # ---------------------------------------------------------------- term statistics
 
 def _labelled_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.terms(labelled(spark, data_dir), TEXT)
+    return feat.terms(spread(labelled(spark, data_dir)), TEXT)
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,8 +113,9 @@ def bucket_totals_stream(spark: SparkSession, data_dir: str, table: str, checkpo
     """Term occurrences and messages per hash bucket over arriving bodies."""
     stream = read_table_stream(spark, data_dir, "messages", max_files_per_trigger).select("v2") \
         .where(F.col("v2").isNotNull())
-    entries = feat.term_buckets(stream, "v2").select(F.explode("entries").alias("e")).select(
-        F.col("e.bucket").cast("int").alias("bucket"), F.col("e.value").alias("n"))
+    entries = (feat.term_buckets(stream, "v2").select(F.inline_outer("entries"))
+               .where(F.col("bucket").isNotNull())
+               .select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("n")))
     return running_counts(entries, ["bucket"],
                           [F.sum("n").cast("bigint").alias("occurrences"),
                            F.count(F.lit(1)).alias("messages")], table, checkpoint)
