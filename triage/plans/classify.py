@@ -80,25 +80,28 @@ def featurize_text(train: DataFrame, text: str, label: str, key: str,
                    num_buckets: int = feat.NUM_BUCKETS, partitions: int | None = None) -> Featurized:
     """Learn the label dictionary and IDF on train rows; persist their features.
 
-    Training rows are laid out by key first (one shuffle of three columns),
-    then tokenized, hashed and weighted without further shuffles.  The hashed
-    counts are persisted because both the IDF fit and the model fit pass
-    over them.
+    Bodies are tokenized and hashed where they are read (spread over the
+    cores first only if they arrive in fewer splits than cores), so the one
+    shuffle that fixes the training layout moves compact term-count vectors,
+    not text.  The persisted counts then feed the dictionary, the IDF fit
+    and the model fit without reading the bodies again.
     """
-    labels, train_rows = feat.dictionary_labels(train, label)
-    indexer = feat.label_indexer(labels, label, LABEL_INDEX)
     text_stages = feat.text_stages(text, num_buckets)
     counts_col = text_stages[-1].getOutputCol()
-
+    hashed = spread(train.select(key, label, text))
+    for stage in text_stages:
+        hashed = stage.transform(hashed)
+    hashed = hashed.select(key, label, F.xxhash64(text).alias("_text_hash"), counts_col)
     spark = train.sparkSession
-    laid_out = mdl.stable_layout(train.select(key, label, text), [key], [key, label, text],
+    laid_out = mdl.stable_layout(hashed, [key], [key, label, "_text_hash"],
                                  mdl.fit_partitions(spark, partitions))
-    counted = indexer.transform(laid_out)
-    for stage in text_stages:
-        counted = stage.transform(counted)
-    counted = mdl.persist(counted.select(LABEL_INDEX, counts_col))
-    idf = feat.fit_idf(counted, counts_col, FEATURES)
-    train_features = idf.transform(counted).select(LABEL_INDEX, FEATURES)
+    counted = mdl.persist(laid_out.select(label, counts_col))
+
+    labels, train_rows = feat.dictionary_labels(counted, label)
+    indexer = feat.label_indexer(labels, label, LABEL_INDEX)
+    indexed = indexer.transform(counted)
+    idf = feat.fit_idf(indexed, counts_col, FEATURES)
+    train_features = idf.transform(indexed).select(LABEL_INDEX, FEATURES)
     return Featurized(stages=[indexer, *text_stages, idf], labels=labels,
                       train_rows=train_rows, train_features=train_features, persisted=counted)
 
@@ -158,16 +161,17 @@ def fit_text_classifier(df: DataFrame, text: str, label: str, key: str,
 
 def featurize_tabular(train: DataFrame, features: Sequence[str], label: str, key: str,
                       partitions: int | None = None) -> Featurized:
-    """Learn the label dictionary; pack the feature columns of train rows."""
-    labels, train_rows = feat.dictionary_labels(train, label)
-    indexer = feat.label_indexer(labels, label, LABEL_INDEX)
+    """Pack the feature columns of train rows, persist them, learn the label dictionary."""
     assembler = feat.feature_assembler(features, FEATURES)
     spark = train.sparkSession
     laid_out = mdl.stable_layout(train.select(key, label, *features), [key],
                                  [key, label, *features], mdl.fit_partitions(spark, partitions))
-    packed = mdl.persist(assembler.transform(indexer.transform(laid_out)).select(LABEL_INDEX, FEATURES))
+    packed = mdl.persist(assembler.transform(laid_out).select(label, FEATURES))
+    labels, train_rows = feat.dictionary_labels(packed, label)
+    indexer = feat.label_indexer(labels, label, LABEL_INDEX)
     return Featurized(stages=[indexer, assembler], labels=labels, train_rows=train_rows,
-                      train_features=packed, persisted=packed)
+                      train_features=indexer.transform(packed).select(LABEL_INDEX, FEATURES),
+                      persisted=packed)
 
 
 def evaluate_tabular(train: DataFrame, test: DataFrame, features: Sequence[str], label: str,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triage.operators import models as mdl
+from triage.operators.partitioning import spread
 from triage.plans import classify
 from triage.plans.messages import KEY, LABEL, SEED, TEXT, messages
 from triage.session import state_path
@@ -52,13 +53,15 @@ def load_or_fit_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def verdicts(model: PipelineModel, inbox: DataFrame) -> DataFrame:
-    """(msg_id, predicted_label, probability) for inbox rows with a body, one per id."""
-    distinct = (inbox.where(F.col("body").isNotNull())
-                .select(KEY, F.col("body").alias(TEXT))
-                .dropDuplicates([KEY]))
-    # dropDuplicates hash-partitions by msg_id, which also spreads the
-    # scoring work evenly: repeated deliveries are the only shared ids.
-    scored = model.transform(distinct)
+    """(msg_id, predicted_label, probability) for inbox rows with a body.
+
+    Rows are scored where they are read; repeated deliveries of a message
+    are identical, so they get identical verdicts and the keyed verdict
+    table keeps one per id.  Scoring the ~1% repeats costs less than
+    shuffling every body to drop them first.
+    """
+    bodies = spread(inbox.where(F.col("body").isNotNull()).select(KEY, F.col("body").alias(TEXT)))
+    scored = model.transform(bodies)
     return scored.select(KEY, classify.PREDICTED,
                          mdl.predicted_probability().alias("probability"))
 
