@@ -8,6 +8,8 @@ Spark's ``MulticlassClassificationEvaluator`` default, weighted F1.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,11 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str) -> DataFrame:
             .count())
 
 
-def per_class_counts(matrix: DataFrame) -> DataFrame:
+def per_class_counts(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Support, predicted count and true positives per class of a confusion matrix.
 
-    A class is any value seen as actual or predicted.
+    A class is any value seen as actual or predicted; ``by`` keeps separate
+    matrices apart (one per group).
     """
     sides = F.array(
         F.struct(F.col("actual").alias("label"), F.col("count").alias("support"),
@@ -34,8 +37,8 @@ def per_class_counts(matrix: DataFrame) -> DataFrame:
         F.struct(F.col("predicted").alias("label"), F.lit(0).cast("bigint").alias("support"),
                  F.col("count").alias("predicted"), F.lit(0).cast("bigint").alias("true_positive")),
     )
-    return (matrix.select(F.inline(sides))
-            .groupBy("label")
+    return (matrix.select(*by, F.inline(sides))
+            .groupBy(*by, "label")
             .agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted"),
                  F.sum("true_positive").alias("true_positive")))
 
@@ -56,19 +59,19 @@ def per_class_f1(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     )
 
 
-def weighted_f1_from_matrix(matrix: DataFrame) -> DataFrame:
-    """One row (rows, f1) from a confusion matrix.
+def weighted_f1_from_matrix(matrix: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row (rows, f1) from a confusion matrix, or one per group of ``by``.
 
     f1 = sum over actual classes c of (n_c / N) * 2 TP_c / (n_c + p_c); a
     class never predicted scores 0, a class only predicted has no weight, and
     an empty matrix gives 0.
     """
-    counts = per_class_counts(matrix)
+    counts = per_class_counts(matrix, by)
     n = F.col("support")
     term = F.when(n > 0, n * 2.0 * F.col("true_positive") / (n + F.col("predicted")))
-    return counts.agg(F.coalesce(F.sum("support"), F.lit(0)).cast("bigint").alias("rows"),
-                      F.sum(term).alias("s")).select(
-        "rows", F.coalesce(F.col("s") / F.col("rows"), F.lit(0.0)).alias("f1"))
+    aggs = [F.coalesce(F.sum("support"), F.lit(0)).cast("bigint").alias("rows"), F.sum(term).alias("s")]
+    grouped = counts.groupBy(*by).agg(*aggs) if by else counts.agg(*aggs)
+    return grouped.select(*by, "rows", F.coalesce(F.col("s") / F.col("rows"), F.lit(0.0)).alias("f1"))
 
 
 def weighted_f1(df: DataFrame, actual: str, predicted: str) -> DataFrame:
