@@ -15,7 +15,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     The round-robin shuffle sorts rows locally first, so a retried task
     rebuilds the same partitions.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the plan alone
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

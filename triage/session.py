@@ -20,12 +20,19 @@ _FALLBACK_SUBDIR = "_triage_state"
 
 def state_root(spark: SparkSession) -> str:
     """Return the shared folder for job state, registering one if unset."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = None
+    if not root:
+        try:
+            sc = spark.sparkContext
+            root = sc.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext (Spark Connect)
+            sc = None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/" + _FALLBACK_SUBDIR
-        sc.setCheckpointDir(root)
+        if sc is not None:
+            sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
