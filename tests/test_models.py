@@ -110,3 +110,14 @@ def test_text_keyed_split_keeps_copies_together(spark, small):
     sided = assign_side(df, "v2")
     per_body = sided.groupBy("v2").agg(F.countDistinct("side").alias("sides"))
     assert per_body.where("sides > 1").count() == 0
+
+
+def test_job_level_entry_points(spark, small):
+    from triage.sources.tables import read_table
+    rows = classify.compare_models(read_table(spark, small, "students"),
+                                   ["sst", "srt", "sat", "sap", "sep"], "skl", "record_id").collect()
+    assert {r.algorithm for r in rows} == {"decision_tree", "random_forest"}
+    want = students.student_model_comparison(spark, small).collect()
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, want))
+    text = classify.evaluate_text_classifier(read_table(spark, small, "messages"), "v2", "v1", "msg_id").first()
+    assert tuple(text) == tuple(messages.spam_forest_evaluation(spark, small).first())

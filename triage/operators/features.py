@@ -170,3 +170,41 @@ def _session():
     from pyspark.sql import SparkSession
 
     return SparkSession.getActiveSession()
+
+
+# ---------------------------------------------------------------- one operator per step
+
+def index_labels(train: DataFrame, df: DataFrame, label: str, output: str = "label_index",
+                 handle_invalid: str = "error") -> tuple[list[str], DataFrame]:
+    """Learn the label dictionary on ``train`` and index ``df``'s labels with it."""
+    labels, _ = dictionary_labels(train, label)
+    return labels, label_indexer(labels, label, output, handle_invalid).transform(df)
+
+
+def decode_labels(df: DataFrame, labels: Sequence[str], prediction: str = "prediction",
+                  output: str = "predicted_label") -> DataFrame:
+    """Replace predicted indices by their label strings (an unknown index raises)."""
+    return label_decoder(labels, prediction, output).transform(df)
+
+
+def assemble_features(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
+    return feature_assembler(columns, output).transform(df)
+
+
+def tokenize(df: DataFrame, text: str, output: str = "tokens") -> DataFrame:
+    return tokens(df, text, output)
+
+
+def remove_stop_words(df: DataFrame, tokens_col: str, output: str = "terms") -> DataFrame:
+    return stop_word_remover(tokens_col, output).transform(df)
+
+
+def hashed_term_frequency(df: DataFrame, terms_col: str, output: str = "term_counts",
+                          num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    return term_hasher(terms_col, output, num_buckets).transform(df)
+
+
+def tf_idf(train: DataFrame, df: DataFrame, counts: str, output: str = "features"):
+    """Learn IDF weights on ``train``'s counts and weight ``df``'s counts; returns (model, rows)."""
+    model = fit_idf(train, counts, output)
+    return model, model.transform(df)

@@ -44,6 +44,21 @@ def estimator(algorithm: str, features: str = "features", label: str = "label_in
     raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {ALGORITHMS}")
 
 
+def decision_tree(features: str = "features", label: str = "label_index", seed: int = 42, **params):
+    """Gini decision tree, depth at most 5, 32 bins (overridable)."""
+    return estimator(DECISION_TREE, features, label, seed, **params)
+
+
+def random_forest(features: str = "features", label: str = "label_index", seed: int = 42, **params):
+    """20 bootstrapped Gini trees with square-root feature subsets that average probabilities."""
+    return estimator(RANDOM_FOREST, features, label, seed, **params)
+
+
+def score_rows(model, df: DataFrame) -> DataFrame:
+    """Apply fitted stages to rows: one output row per input row, with class scores as arrays."""
+    return scores(model.transform(df))
+
+
 def fit_partitions(spark: SparkSession, requested: int | None = None) -> int:
     """Partition count of the training layout: the given one, else the shuffle setting."""
     if requested:

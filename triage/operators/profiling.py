@@ -93,6 +93,9 @@ def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+preview_rows = preview
+
+
 def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """The schema as rows: 1-based position, column name, SQL type name."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]

@@ -202,3 +202,38 @@ def majority_baseline(train: DataFrame, test: DataFrame, label: str) -> DataFram
     guessed = test.select(label, majority.alias("majority_label"))
     score = metrics.weighted_f1(guessed, label, "majority_label")
     return score.select(majority.alias("majority_label"), F.col("rows").alias("test_rows"), "f1")
+
+
+# ---------------------------------------------------------------- job-level entry points
+
+def classify_tabular(train: DataFrame, test: DataFrame, features: Sequence[str], label: str,
+                     key: str, algorithm: str = mdl.DECISION_TREE, seed: int = 42,
+                     **params) -> Evaluation:
+    """Fit one model on numeric columns of train rows and score test rows."""
+    return evaluate_tabular(train, test, features, label, key, (algorithm,), seed,
+                            params_by_algorithm={algorithm: params})[0]
+
+
+def classify_text(df: DataFrame, text: str, label: str, key: str,
+                  algorithm: str = mdl.RANDOM_FOREST, seed: int = 42,
+                  num_buckets: int = feat.NUM_BUCKETS, **params) -> Evaluation:
+    """Drop null labels and texts, split by key, fit on TF-IDF of train rows, score test rows."""
+    return evaluate_text(df, text, label, key, (algorithm,), seed,
+                         num_buckets=num_buckets, **params)[0]
+
+
+def compare_models(df: DataFrame, features: Sequence[str], label: str, key: str,
+                   seed: int = 42) -> DataFrame:
+    """Tree and forest on one shared keyed split of valid numeric rows: (algorithm, ..., f1)."""
+    from triage.operators.cleaning import valid_numeric_rows
+
+    train, test = train_test_split(valid_numeric_rows(df, label, features), 0.7, seed, key)
+    tree, forest = evaluate_tabular(train, test, features, label, key,
+                                    (mdl.DECISION_TREE, mdl.RANDOM_FOREST), seed)
+    return tree.summary().unionByName(forest.summary())
+
+
+def evaluate_text_classifier(df: DataFrame, text: str, label: str, key: str,
+                             algorithm: str = mdl.RANDOM_FOREST, seed: int = 42) -> DataFrame:
+    """The text job end to end: one row (algorithm, train_rows, test_rows, f1)."""
+    return classify_text(df, text, label, key, algorithm, seed).summary()
