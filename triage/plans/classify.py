@@ -228,12 +228,93 @@ def compare_models(df: DataFrame, features: Sequence[str], label: str, key: str,
     from triage.operators.cleaning import valid_numeric_rows
 
     train, test = train_test_split(valid_numeric_rows(df, label, features), 0.7, seed, key)
-    tree, forest = evaluate_tabular(train, test, features, label, key,
-                                    (mdl.DECISION_TREE, mdl.RANDOM_FOREST), seed)
-    return tree.summary().unionByName(forest.summary())
+    return compare_tabular(train, test, features, label, key, seed=seed)
 
 
 def evaluate_text_classifier(df: DataFrame, text: str, label: str, key: str,
                              algorithm: str = mdl.RANDOM_FOREST, seed: int = 42) -> DataFrame:
     """The text job end to end: one row (algorithm, train_rows, test_rows, f1)."""
     return classify_text(df, text, label, key, algorithm, seed).summary()
+
+
+# ---------------------------------------------------------------- comparing models in one pass
+
+def _renamed(stage, suffix: str):
+    """A copy of a fitted classifier whose output columns carry ``suffix``."""
+    out = stage.copy()
+    out.setPredictionCol(f"prediction{suffix}")
+    out.setProbabilityCol(f"probability{suffix}")
+    out.setRawPredictionCol(f"rawPrediction{suffix}")
+    return out
+
+
+def compare_on_test(featurized: Featurized, models: dict[str, PipelineModel], test: DataFrame,
+                    label: str) -> DataFrame:
+    """(algorithm, train_rows, test_rows, f1) for several fitted models, scoring test rows once.
+
+    The test rows are featurized once and passed through every classifier in
+    the same projection; one grouped aggregation then yields each model's
+    confusion matrix and weighted F1.  The test side is read a single time
+    however many models are compared.
+    """
+    scored = spread(test)
+    for stage in featurized.stages:
+        scored = stage.transform(scored)
+    pairs = []
+    for i, (algorithm, model) in enumerate(models.items()):
+        suffix = f"_m{i}"
+        scored = _renamed(model.stages[-2], suffix).transform(scored)
+        scored = feat.label_decoder(featurized.labels, f"prediction{suffix}", f"decoded{suffix}") \
+            .transform(scored)
+        pairs.append(F.struct(F.lit(algorithm).alias("algorithm"),
+                              F.col(f"decoded{suffix}").alias("predicted")))
+    long = scored.select(F.col(label).alias("actual"), F.explode(F.array(*pairs)).alias("p"))
+    matrix = (long.groupBy("p.algorithm", "actual", F.col("p.predicted").alias("predicted"))
+              .count())
+    scores = metrics.weighted_f1_from_matrix(matrix, ["algorithm"])
+    return scores.select("algorithm", F.lit(featurized.train_rows).cast("bigint").alias("train_rows"),
+                         F.col("rows").alias("test_rows"), "f1")
+
+
+def fit_models(featurized: Featurized, algorithms, seed: int = 42) -> dict[str, PipelineModel]:
+    """Fit several models on the same features at once.
+
+    Each fit is a series of Spark jobs with driver-side work between them
+    (choosing splits from the collected histograms); submitting the fits
+    from separate threads lets one model's jobs use the executors while the
+    other is between jobs.  Results do not depend on the interleaving.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    algorithms = list(algorithms)
+    if len(algorithms) == 1:
+        return {algorithms[0]: fit_model(featurized, algorithms[0], seed)}
+    with ThreadPoolExecutor(max_workers=len(algorithms)) as pool:
+        futures = {a: pool.submit(fit_model, featurized, a, seed) for a in algorithms}
+        return {a: f.result() for a, f in futures.items()}
+
+
+def compare_text(df: DataFrame, text: str, label: str, key: str,
+                 algorithms=(mdl.DECISION_TREE, mdl.RANDOM_FOREST), seed: int = 42,
+                 num_buckets: int = feat.NUM_BUCKETS, partitions: int | None = None) -> DataFrame:
+    """Fit each model on the same featurized training rows; score the test rows once."""
+    rows = labelled_text(df, text, label, key)
+    train, test = train_test_split(rows, 0.7, seed, key)
+    featurized = featurize_text(train, text, label, key, num_buckets, partitions)
+    try:
+        models = fit_models(featurized, algorithms, seed)
+    finally:
+        featurized.release()
+    return compare_on_test(featurized, models, test, label)
+
+
+def compare_tabular(train: DataFrame, test: DataFrame, features: Sequence[str], label: str,
+                    key: str, algorithms=(mdl.DECISION_TREE, mdl.RANDOM_FOREST), seed: int = 42,
+                    partitions: int | None = None) -> DataFrame:
+    """Fit each model on the same packed training rows; score the test rows once."""
+    featurized = featurize_tabular(train, features, label, key, partitions)
+    try:
+        models = fit_models(featurized, algorithms, seed)
+    finally:
+        featurized.release()
+    return compare_on_test(featurized, models, test, label)

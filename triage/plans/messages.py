@@ -278,8 +278,7 @@ def spam_tree_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest on the same split and the same featurized training rows."""
-    results = evaluate_spam(spark, data_dir, (mdl.DECISION_TREE, mdl.RANDOM_FOREST))
-    return results[0].summary().unionByName(results[1].summary())
+    return classify.compare_text(messages(spark, data_dir), TEXT, LABEL, KEY, seed=SEED)
 
 
 def spam_forest_text_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,8 +162,8 @@ def student_forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataF
 
 def student_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest on one shared split, by weighted F1."""
-    tree, forest = evaluate_students(spark, data_dir, (mdl.DECISION_TREE, mdl.RANDOM_FOREST))
-    return tree.summary().unionByName(forest.summary())
+    train, test = valid_split(spark, data_dir)
+    return classify.compare_tabular(train, test, STUDENT_SCORES, LABEL, KEY, seed=SEED)
 
 
 def student_forest_without_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
