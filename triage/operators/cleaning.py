@@ -68,9 +68,10 @@ def write_validated(df: DataFrame, reason: Column, path: str) -> dict[str, str]:
 
     Rows are tagged with their reason (null when kept) and written once,
     partitioned by outcome, so the input is scanned a single time.  Returns
-    the folders of the clean and the quarantined table.
+    the folders of the clean and the quarantined table.  ``path`` must be a
+    new folder.
     """
     tagged = df.withColumn("reason", reason).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")))
-    (tagged.write.mode("overwrite").partitionBy("outcome").parquet(path))
+    tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return {"kept": f"{path}/outcome=kept", "quarantined": f"{path}/outcome=quarantined"}

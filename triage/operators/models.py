@@ -101,7 +101,8 @@ def predicted_probability(probability: str = "probability",
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    """Save fitted stages to a new folder (an existing folder is an error)."""
+    model.write().save(path)
     return path
 
 
@@ -112,10 +113,11 @@ def load_model(path: str) -> PipelineModel:
 def tree_nodes(spark: SparkSession, tree_model, path: str) -> DataFrame:
     """The nodes of a fitted decision tree as rows.
 
-    The model is written with Spark ML's own writer, whose data part is a
+    The model is written (to the new folder ``path``) with Spark ML's own
+    writer, whose data part is a
     Parquet table of nodes (id, prediction, impurity, counts, gain, children
     and split); reading it back gives the tree as a DataFrame without
     walking it on the driver.
     """
-    tree_model.write().overwrite().save(path)
+    tree_model.write().save(path)
     return spark.read.parquet(f"{path}/data")

@@ -17,7 +17,7 @@ from triage.operators import models as mdl
 from triage.operators.partitioning import spread
 from triage.plans import classify
 from triage.plans.messages import KEY, LABEL, SEED, TEXT, messages
-from triage.session import state_path
+from triage.session import list_folders, run_path, state_path
 from triage.sinks import keyed_table
 from triage.sources.tables import read_table, table_path
 
@@ -28,28 +28,42 @@ VERDICT_SCHEMA = T.StructType([
 ])
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    return state_path(spark, "spam_forest_all_messages", table_path(data_dir, "messages")) + "/model"
+def models_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding the spam models fitted on this corpus, one sub-folder per fit."""
+    return state_path(spark, "spam_forest_all_messages", table_path(data_dir, "messages"))
 
 
-def fit_spam_model(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Fit the forest on all labelled messages and save it; returns the folder."""
+def fit_spam_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the forest on all labelled messages and save it in a new folder; returns it."""
     model = classify.fit_text_classifier(messages(spark, data_dir), TEXT, LABEL, KEY,
                                          mdl.RANDOM_FOREST, SEED)
-    return mdl.save_model(model, path or model_path(spark, data_dir))
+    return mdl.save_model(model, run_path(spark, "spam_forest_all_messages",
+                                          table_path(data_dir, "messages")))
+
+
+def latest_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The most recently saved spam model for this corpus, or None.
+
+    A folder left half-written by an interrupted save fails to load and is
+    passed over for the next older one.
+    """
+    root = models_root(spark, data_dir)
+    for name in reversed(list_folders(spark, root)):
+        if not name.startswith("run-"):
+            continue
+        try:
+            return mdl.load_model(f"{root}/{name}")
+        except Exception:
+            continue
+    return None
 
 
 def load_or_fit_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved model for this corpus, fitted and saved first if there is none."""
-    path = model_path(spark, data_dir)
-    try:
-        return mdl.load_model(path)
-    except Exception as err:
-        if "does not exist" not in str(err) and "PATH_NOT_FOUND" not in str(err) \
-                and "not found" not in str(err).lower():
-            raise
-    fit_spam_model(spark, data_dir, path)
-    return mdl.load_model(path)
+    """The latest saved model for this corpus, fitted and saved first if there is none."""
+    model = latest_spam_model(spark, data_dir)
+    if model is None:
+        model = mdl.load_model(fit_spam_model(spark, data_dir))
+    return model
 
 
 def verdicts(model: PipelineModel, inbox: DataFrame) -> DataFrame:
@@ -68,10 +82,10 @@ def verdicts(model: PipelineModel, inbox: DataFrame) -> DataFrame:
 
 def score_inbox(spark: SparkSession, data_dir: str, model: PipelineModel, table: str,
                 set_aside: str) -> None:
-    """Merge verdicts for the inbox into ``table``; write body-less rows to ``set_aside``."""
+    """Merge verdicts for the inbox into ``table``; add body-less rows to ``set_aside``."""
     inbox = read_table(spark, data_dir, "inbox")
-    inbox.where(F.col("body").isNull()).write.mode("overwrite").parquet(set_aside)
     batch = keyed_table.next_batch_id(spark, table)
+    keyed_table.write_batch(inbox.where(F.col("body").isNull()), set_aside, batch)
     keyed_table.write_batch(verdicts(model, inbox), table, batch)
 
 
@@ -84,6 +98,6 @@ def inbox_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the spam forest, score the inbox, merge verdicts by msg_id."""
     root = state_path(spark, "inbox_batch_scoring", table_path(data_dir, "messages"),
                       table_path(data_dir, "inbox"))
-    path = fit_spam_model(spark, data_dir, root + "/model")
+    path = fit_spam_model(spark, data_dir)
     score_inbox(spark, data_dir, mdl.load_model(path), root + "/verdicts", root + "/no_body")
     return current_verdicts(spark, root + "/verdicts")

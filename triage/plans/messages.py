@@ -19,7 +19,7 @@ from triage.operators import models as mdl
 from triage.operators.partitioning import spread
 from triage.operators.split import assign_side, train_test_split
 from triage.plans import classify
-from triage.session import state_path
+from triage.session import run_path
 from triage.sources.schemas import MESSAGE_TEXT_COLUMNS
 from triage.sources.tables import read_table, table_path
 
@@ -131,7 +131,7 @@ def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
 def message_null_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows (msg_id, reason) of a validation run over the corpus."""
-    out = state_path(spark, "message_null_quarantine", table_path(data_dir, "messages"))
+    out = run_path(spark, "message_null_quarantine", table_path(data_dir, "messages"))
     result = quarantine_messages(spark, data_dir, out)
     return spark.read.parquet(result["quarantined"]).select(KEY, "reason")
 
@@ -312,7 +312,7 @@ def spam_forest_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFram
 def spam_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test rows with the fitted text model after saving and loading it."""
     result = evaluate_spam(spark, data_dir, (mdl.RANDOM_FOREST,))[0]
-    path = state_path(spark, "spam_model_reload_scoring", table_path(data_dir, "messages")) + "/model"
+    path = run_path(spark, "spam_model_reload_scoring", table_path(data_dir, "messages")) + "/model"
     mdl.save_model(result.model, path)
     _, test = labelled_split(spark, data_dir)
     return mdl.load_model(path).transform(test).select(KEY, LABEL, classify.PREDICTED)

@@ -16,7 +16,7 @@ from triage.operators import cleaning, features as feat, profiling
 from triage.operators import models as mdl
 from triage.operators.split import assign_side, train_test_split
 from triage.plans import classify
-from triage.session import state_path
+from triage.session import run_path
 from triage.sources.schemas import STUDENT_SCORES
 from triage.sources.tables import read_table, table_path
 
@@ -74,7 +74,7 @@ def quarantine_students(spark: SparkSession, data_dir: str, out_dir: str) -> dic
 
 
 def student_invalid_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = state_path(spark, "student_invalid_quarantine", table_path(data_dir, "students"))
+    out = run_path(spark, "student_invalid_quarantine", table_path(data_dir, "students"))
     result = quarantine_students(spark, data_dir, out)
     return spark.read.parquet(result["quarantined"]).select(KEY, "reason")
 
@@ -182,7 +182,7 @@ def student_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     result = evaluate_students(spark, data_dir, (mdl.DECISION_TREE,))[0]
     tree = result.model.stages[-2]
-    path = state_path(spark, "student_tree_rules", table_path(data_dir, "students")) + "/tree"
+    path = run_path(spark, "student_tree_rules", table_path(data_dir, "students")) + "/tree"
     nodes = mdl.tree_nodes(spark, tree, path)
     return tree_rules_table(nodes, STUDENT_SCORES, result.labels)
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +52,28 @@ def state_path(spark: SparkSession, job: str, *inputs: str) -> str:
     rerun resumes from saved progress instead of starting over.
     """
     return f"{state_root(spark)}/{job}/{fingerprint(*inputs)}"
+
+
+def run_path(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A fresh folder for one run's output, under the job's state folder.
+
+    Names sort by start time, so the newest run is the largest name.  Jobs
+    write new folders instead of overwriting earlier ones.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{state_path(spark, job, *inputs)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist).
+
+    Uses the Hadoop file system of the session, so it works for any shared
+    storage Spark can write to.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(conf)
+    if not fs.exists(folder):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory())

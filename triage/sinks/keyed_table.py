@@ -2,16 +2,19 @@
 
 Without a transactional table format, merging in place would mean rewriting
 the whole table for every batch.  Instead each batch of changed rows is
-written to its own partition ``_batch=<id>``, overwriting it if the batch is
-replayed (so a retried batch lands once), and readers resolve each key to its
-winning row.  The winner is chosen by an ordering column that only moves
-forward, so the resolved table is the same whatever order or grouping the
-batches came in, and rewriting a batch changes nothing.  Writing a batch
+written to its own partition ``_batch=<id>/_attempt=<uuid>``, a fresh folder
+per attempt, so nothing already written is ever deleted; readers resolve each
+key to its winning row.  The winner is chosen by an ordering column that only
+moves forward, so the resolved table is the same whatever order or grouping
+the batches came in, and a replayed batch (a second attempt with the same
+rows) changes nothing.  An attempt that failed before committing leaves only
+Spark's ``_temporary`` files, which readers skip.  Writing a batch
 costs only that batch; reading resolves keys with one aggregation.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "_batch"
+ATTEMPT_COLUMN = "_attempt"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch of changed rows; a replay of the same batch id overwrites it."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+    """Write one batch of changed rows to a fresh attempt folder of that batch."""
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(
+        f"{root.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
@@ -33,19 +39,20 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequ
     Returns an empty table with the given schema when nothing was written.
     ``schema`` lists the stored columns (without the batch column).
     """
-    stored = T.StructType([f for f in schema.fields if f.name != BATCH_COLUMN]
-                          + [T.StructField(BATCH_COLUMN, T.LongType())])
+    stored = T.StructType([f for f in schema.fields if f.name not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
+                          + [T.StructField(BATCH_COLUMN, T.LongType()),
+                             T.StructField(ATTEMPT_COLUMN, T.StringType())])
     try:
         changes = spark.read.schema(stored).parquet(root)
     except Exception as err:  # the table folder does not exist yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], T.StructType(stored.fields[:-1]))
-    values = [c for c in schema.names if c not in key and c != BATCH_COLUMN]
+        return spark.createDataFrame([], T.StructType(stored.fields[:-2]))
+    values = [c for c in schema.names if c not in key and c not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
     ordered = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order])
     winner = changes.groupBy(*key).agg(F.max(ordered).alias("_w"))
     return winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values]).select(
-        *[c for c in schema.names if c != BATCH_COLUMN])
+        *[c for c in schema.names if c not in (BATCH_COLUMN, ATTEMPT_COLUMN)])
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:

@@ -4,8 +4,9 @@ Each job reads its table as a file stream with the declared schema, keeps
 its progress in a checkpoint folder, and merges each micro-batch into a keyed
 result table (see ``triage.sinks.keyed_table``).  Restarting with the same
 checkpoint resumes after the last committed batch: a batch that was written
-but not committed is replayed and overwrites its own output, so no row is
-lost or counted twice.
+but not committed is replayed as a second attempt of the same batch, which
+the keyed table resolves to the same rows, so no row is lost or counted
+twice.
 
 Running counts keep their totals in Spark's state store — the keys are
 labels, label pairs or hash buckets, so the state is small — and emit only
@@ -153,8 +154,7 @@ def inbox_scoring_stream(spark: SparkSession, data_dir: str, model: PipelineMode
     stream = read_table_stream(spark, data_dir, "inbox", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("body").isNull()).write.mode("overwrite").parquet(
-            f"{set_aside}/{keyed_table.BATCH_COLUMN}={batch_id}")
+        keyed_table.write_batch(batch.where(F.col("body").isNull()), set_aside, batch_id)
         keyed_table.write_batch(inbox_plan.verdicts(model, batch), table, batch_id)
 
     return _start(stream, write, checkpoint)
