@@ -316,3 +316,28 @@ def spam_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     mdl.save_model(result.model, path)
     _, test = labelled_split(spark, data_dir)
     return mdl.load_model(path).transform(test).select(KEY, LABEL, classify.PREDICTED)
+
+
+# ---------------------------------------------------------------- arrival delays
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_message_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exact label (null one group): how late device times are against gateway receipt.
+
+    Columns: messages, missing_sent_at (no device time), late_rows (device
+    time more than an hour before receipt), skewed_rows (device time after
+    receipt), late_share (late_rows / messages) and max_delay_hours.  It
+    tells how far back a stream watermark must reach to keep late rows.
+    """
+    delay = (F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("sent_at"))) / 1e6
+    return (messages(spark, data_dir)
+            .groupBy(LABEL)
+            .agg(F.count(F.lit(1)).alias("messages"),
+                 F.count(F.when(F.col("sent_at").isNull(), 1)).alias("missing_sent_at"),
+                 F.count(F.when(delay > LATE_AFTER_SECONDS, 1)).alias("late_rows"),
+                 F.count(F.when(delay < 0, 1)).alias("skewed_rows"),
+                 (F.max(delay) / 3600.0).alias("max_delay_hours"))
+            .select(LABEL, "messages", "missing_sent_at", "late_rows", "skewed_rows",
+                    (F.col("late_rows") / F.col("messages")).alias("late_share"), "max_delay_hours"))
