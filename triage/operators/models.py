@@ -80,10 +80,16 @@ def stable_layout(df: DataFrame, key: Sequence[str], order: Sequence[str],
 def persist(df: DataFrame) -> DataFrame:
     """Keep featurized training rows for the several passes of a fit.
 
-    Memory and disk, serialized: a lost executor's blocks are recomputed from
-    lineage, which is deterministic because of ``stable_layout``.
+    The rows are first checkpointed to the session's shared checkpoint
+    folder, which cuts their lineage: a lost executor's blocks are re-read
+    from there instead of being rebuilt from the raw input through its
+    shuffles.  The checkpointed rows are then cached (memory and disk) for
+    the dictionary, IDF and model passes.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    from triage.session import state_root
+
+    state_root(df.sparkSession)  # makes sure a checkpoint folder is registered
+    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def scores(predictions: DataFrame) -> DataFrame:
