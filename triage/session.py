@@ -18,6 +18,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 _FALLBACK_SUBDIR = "_triage_state"
+# Part of every state folder name: a change to how state is laid out gets
+# new folders instead of reading old ones.
+STATE_LAYOUT = "layout-2"
 
 
 def state_root(spark: SparkSession) -> str:
@@ -51,7 +54,7 @@ def state_path(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs always maps to the same folder, so a
     rerun resumes from saved progress instead of starting over.
     """
-    return f"{state_root(spark)}/{job}/{fingerprint(*inputs)}"
+    return f"{state_root(spark)}/{job}/{STATE_LAYOUT}/{fingerprint(*inputs)}"
 
 
 def run_path(spark: SparkSession, job: str, *inputs: str) -> str:
