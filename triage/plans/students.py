@@ -184,10 +184,10 @@ def student_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     tree = result.model.stages[-2]
     path = run_path(spark, "student_tree_rules", table_path(data_dir, "students")) + "/tree"
     nodes = mdl.tree_nodes(spark, tree, path)
-    return tree_rules_table(nodes, STUDENT_SCORES, result.labels)
+    return tree_rules_table(nodes, STUDENT_SCORES, result.labels, tree.depth)
 
 
-def tree_rules_table(nodes: DataFrame, feature_names, labels) -> DataFrame:
+def tree_rules_table(nodes: DataFrame, feature_names, labels, max_depth: int) -> DataFrame:
     """Readable rules from a tree's node table (at most 2^(depth+1) rows)."""
     names = F.array(*[F.lit(n) for n in feature_names])
     label_arr = F.array(*[F.lit(n) for n in labels])
@@ -202,18 +202,15 @@ def tree_rules_table(nodes: DataFrame, feature_names, labels) -> DataFrame:
         F.element_at(label_arr, F.col("prediction").cast("int") + 1).alias("predicted_level"),
         F.col("rawCount").alias("instances"), "impurity",
         F.when(~leaf, F.col("gain")).alias("gain"))
-    # Depth: the number of ancestors; node ids are assigned in pre-order, so a
-    # node's depth is one more than its parent's.  The tree is tiny.
-    depth = base.select("node_id", "parent_id")
-    levels = depth.where(F.col("parent_id").isNull()).select("node_id", F.lit(0).alias("depth"))
+    # Depth: one more than the parent's.  The walk is bounded by the tree's
+    # depth, and the node table has at most 2^(depth+1) rows.
+    links = base.select("node_id", "parent_id")
+    levels = links.where(F.col("parent_id").isNull()).select("node_id", F.lit(0).alias("depth"))
     frontier = levels
-    for d in range(1, 64):
-        nxt = depth.join(frontier.select(F.col("node_id").alias("parent_id")), "parent_id") \
+    for d in range(1, max_depth + 1):
+        frontier = links.join(frontier.select(F.col("node_id").alias("parent_id")), "parent_id") \
             .select("node_id", F.lit(d).alias("depth"))
-        if nxt.isEmpty():
-            break
-        levels = levels.unionByName(nxt)
-        frontier = nxt
+        levels = levels.unionByName(frontier)
     return base.join(levels, "node_id").select(
         "node_id", "parent_id", "depth", "is_leaf", "feature", "threshold", "predicted_level",
         "instances", "impurity", "gain").orderBy("node_id")
