@@ -106,3 +106,12 @@ def test_command_line_jobs(spark, small):
     assert spam[0].summary().first().algorithm == "decision_tree"
     both = cli.run_students(spark, os.path.join(small, "students.parquet"))
     assert [r.algorithm for r in both] == ["decision_tree", "random_forest"]
+
+
+def test_verdict_drift_counts_every_scored_message_once(spark, small):
+    drift = inbox.inbox_verdict_drift(spark, small).collect()
+    verdicts = inbox.inbox_batch_scoring(spark, small).collect()
+    assert sum(r.messages for r in drift) == len(verdicts)
+    assert sum(r.predicted_spam for r in drift) == sum(1 for r in verdicts if r.predicted_label == "spam")
+    for r in drift:
+        assert 0.0 <= r.spam_share <= 1.0 and 0.0 <= r.training_spam_share <= 1.0

@@ -101,3 +101,27 @@ def inbox_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fit_spam_model(spark, data_dir)
     score_inbox(spark, data_dir, mdl.load_model(path), root + "/verdicts", root + "/no_body")
     return current_verdicts(spark, root + "/verdicts")
+
+
+def inbox_verdict_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receive day (UTC date): scored messages, predicted spam and its share, against training.
+
+    Columns: day, messages (distinct ids with a body), predicted_spam (verdict
+    exactly 'spam'), spam_share, and training_spam_share (share of exact
+    'spam' labels among the labelled messages the model learned from).  A
+    gap between the two shares flags drift in the incoming mix or in the
+    model.  Repeated deliveries are collapsed per id before counting.
+    """
+    model = load_or_fit_spam_model(spark, data_dir)
+    box = read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
+    scored = model.transform(spread(box.select(KEY, "received_at", F.col("body").alias(TEXT))))
+    per_message = scored.groupBy(KEY).agg(F.min("received_at").alias("received_at"),
+                                          F.max(classify.PREDICTED).alias("verdict"))
+    daily = per_message.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count(F.when(F.col("verdict") == "spam", 1)).alias("predicted_spam"))
+    labelled = messages(spark, data_dir).where(F.col(LABEL).isNotNull() & F.col(TEXT).isNotNull())
+    share = labelled.agg(F.avg(F.when(F.col(LABEL) == "spam", 1.0).otherwise(0.0))).first()[0]
+    return daily.select("day", "messages", "predicted_spam",
+                        (F.col("predicted_spam") / F.col("messages")).alias("spam_share"),
+                        F.lit(share).cast("double").alias("training_spam_share"))
