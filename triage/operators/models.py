@@ -89,7 +89,13 @@ def persist(df: DataFrame) -> DataFrame:
     from triage.session import state_root
 
     state_root(df.sparkSession)  # makes sure a checkpoint folder is registered
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    # Cache first: the checkpoint then writes from the cache instead of
+    # computing the rows a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    durable = cached.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    durable.count()
+    cached.unpersist()
+    return durable
 
 
 def scores(predictions: DataFrame) -> DataFrame:
