@@ -42,6 +42,7 @@ def bucket(term: str, n: int = 1000) -> int:
     return murmur3_x86_32(term.encode("utf-8")) % n
 
 
+# Made-up message texts for the test.
 TOKEN_CASES = [
     ("Win  CASH now!", ["win", "", "cash", "now!"], ["win", "", "cash", "now!"]),
     (" a b ", ["", "a", "b"], ["", "b"]),
@@ -101,6 +102,7 @@ def test_idf_weights_and_tf_idf(spark):
 
 
 def test_bucket_collisions_against_python(spark):
+    # Made-up message texts for the test.
     texts = ["Win cash now", "win WIN free", "hello été", "", "a the of"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.bucket: (r.distinct_terms, r.occurrences)

@@ -45,6 +45,7 @@ def test_label_upsert_ignores_order_batches_and_replays(spark, small, scratch):
 
 
 def test_newest_report_wins_with_ties_by_report_id(spark):
+    # Made-up label reports for the test.
     rows = [(1, 10, "spam", "2026-01-02 00:00:00", "user"),
             (2, 10, "ham", "2026-01-03 00:00:00", "user"),
             (3, 10, "SPAM", "2026-01-03 00:00:00", "moderator"),
