@@ -116,3 +116,13 @@ def test_verdict_drift_counts_every_scored_message_once(spark, small):
     assert sum(r.predicted_spam for r in drift) == sum(1 for r in verdicts if r.predicted_label == "spam")
     for r in drift:
         assert 0.0 <= r.spam_share <= 1.0 and 0.0 <= r.training_spam_share <= 1.0
+
+
+def test_forest_by_sender_kind_covers_every_test_row(spark, small):
+    from triage.plans import senders
+    rows = senders.spam_forest_by_sender_kind(spark, small).collect()
+    total = messages.spam_forest_evaluation(spark, small).first()
+    assert sum(r.test_rows for r in rows) == total.test_rows
+    assert all(0.0 <= r.f1 <= 1.0 for r in rows)
+    kinds = {r.kind for r in spark.read.parquet(os.path.join(small, "senders.parquet")).select("kind").distinct().collect()}
+    assert {r.kind for r in rows} <= kinds

@@ -123,14 +123,16 @@ def evaluate_text(df: DataFrame, text: str, label: str, key: str,
                   algorithms: Sequence[str] = (mdl.RANDOM_FOREST,), seed: int = 42,
                   train_fraction: float = 0.7, num_buckets: int = feat.NUM_BUCKETS,
                   partitions: int | None = None, split_key: str | None = None,
-                  **params) -> list[Evaluation]:
+                  carry: Sequence[str] = (), **params) -> list[Evaluation]:
     """The text job: clean, split by key, featurize train once, fit each model, score test.
 
     ``split_key`` chooses the column the split hashes (the row key by
-    default; the text itself keeps copies of a body on one side).
+    default; the text itself keeps copies of a body on one side).  ``carry``
+    names further columns to keep on the scored test rows.
     """
-    rows = labelled_text(df, text, label, key) if split_key in (None, key, text) else \
-        drop_null_rows(df.select(key, label, text, split_key), [label, text])
+    extra = [c for c in ([split_key] if split_key not in (None, key, text) else []) + list(carry)
+             if c not in (key, label, text)]
+    rows = drop_null_rows(df.select(key, label, text, *dict.fromkeys(extra)), [label, text])
     train, test = train_test_split(rows, train_fraction, seed, split_key or key)
     featurized = featurize_text(train, text, label, key, num_buckets, partitions)
     try:

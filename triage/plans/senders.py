@@ -58,3 +58,28 @@ def top_senders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     share = F.col("messages") / F.lit(total) if total else F.lit(None).cast("double")
     return (top.join(kinds, "sender_id", "left")
             .select("sender_id", "kind", "messages", share.alias("share"), "spam_rows"))
+
+
+def spam_forest_by_sender_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out weighted F1 of the spam forest per sender kind.
+
+    The forest is the spam job's (keyed split by msg_id, TF-IDF features
+    learned on train rows).  Test predictions are counted per (sender, actual,
+    predicted) before the sender directory is joined, so a hot sender adds
+    one partial row per task.  Columns: kind, test_rows, f1.
+    """
+    from triage.operators import models as mdl
+    from triage.plans import classify
+
+    df = read_table(spark, data_dir, "messages")
+    result = classify.evaluate_text(df, "v2", "v1", "msg_id", (mdl.RANDOM_FOREST,), 42,
+                                    carry=["sender_id"])[0]
+    per_sender = (result.predictions
+                  .groupBy("sender_id", F.col("v1").alias("actual"),
+                           F.col(classify.PREDICTED).alias("predicted"))
+                  .agg(F.count(F.lit(1)).alias("count")))
+    kinds = read_table(spark, data_dir, "senders").select("sender_id", "kind")
+    matrix = (per_sender.join(kinds, "sender_id", "left")
+              .groupBy("kind", "actual", "predicted").agg(F.sum("count").alias("count")))
+    return metrics.weighted_f1_from_matrix(matrix, ["kind"]).select(
+        "kind", F.col("rows").alias("test_rows"), "f1")
