@@ -33,12 +33,13 @@ def models_root(spark: SparkSession, data_dir: str) -> str:
     return state_path(spark, "spam_forest_all_messages", table_path(data_dir, "messages"))
 
 
-def fit_spam_model(spark: SparkSession, data_dir: str) -> str:
-    """Fit the forest on all labelled messages and save it in a new folder; returns it."""
+def fit_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit the forest on all labelled messages and save it in a new folder."""
     model = classify.fit_text_classifier(messages(spark, data_dir), TEXT, LABEL, KEY,
                                          mdl.RANDOM_FOREST, SEED)
-    return mdl.save_model(model, run_path(spark, "spam_forest_all_messages",
-                                          table_path(data_dir, "messages")))
+    mdl.save_model(model, run_path(spark, "spam_forest_all_messages",
+                                   table_path(data_dir, "messages")))
+    return model
 
 
 def latest_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
@@ -61,9 +62,7 @@ def latest_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel | Non
 def load_or_fit_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The latest saved model for this corpus, fitted and saved first if there is none."""
     model = latest_spam_model(spark, data_dir)
-    if model is None:
-        model = mdl.load_model(fit_spam_model(spark, data_dir))
-    return model
+    return model if model is not None else fit_spam_model(spark, data_dir)
 
 
 def verdicts(model: PipelineModel, inbox: DataFrame) -> DataFrame:
@@ -98,8 +97,7 @@ def inbox_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the spam forest, score the inbox, merge verdicts by msg_id."""
     root = state_path(spark, "inbox_batch_scoring", table_path(data_dir, "messages"),
                       table_path(data_dir, "inbox"))
-    path = fit_spam_model(spark, data_dir)
-    score_inbox(spark, data_dir, mdl.load_model(path), root + "/verdicts", root + "/no_body")
+    score_inbox(spark, data_dir, fit_spam_model(spark, data_dir), root + "/verdicts", root + "/no_body")
     return current_verdicts(spark, root + "/verdicts")
 
 
