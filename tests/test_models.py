@@ -121,3 +121,16 @@ def test_job_level_entry_points(spark, small):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, want))
     text = classify.evaluate_text_classifier(read_table(spark, small, "messages"), "v2", "v1", "msg_id").first()
     assert tuple(text) == tuple(messages.spam_forest_evaluation(spark, small).first())
+
+
+def test_document_classifiers_beat_majority(spark):
+    from triage.operators.split import train_test_split
+    from triage.plans import documents
+    from triage.sources.tables import read_table
+    folder = data_dir("sf0.01")
+    docs = read_table(spark, folder, "documents").where("text is not null and lang is not null")
+    train, test = train_test_split(docs, 0.7, 42, "doc_id")
+    base = classify.majority_baseline(train, test, "lang").first().f1
+    assert documents.document_language_classifier(spark, folder).first().f1 > base
+    quality = documents.document_quality_classifier(spark, folder).first()
+    assert quality.train_rows > 0 and 0.0 <= quality.f1 <= 1.0
