@@ -67,3 +67,26 @@ def test_weighted_f1_matches_brute_force(spark, pairs):
         total += support / n * 2 * tp / (support + predicted)
     assert got.rows == n
     assert abs(got.f1 - (total if n else 0.0)) < 1e-12
+
+
+WORDS = st.sampled_from(["the", "The", "THE", "a", "win", "cash", "free", "it's", "don't", "été",
+                         "naïve", "€5", "", "call!", "would", "ought", "x" * 9])
+
+
+@SETTINGS
+@given(st.lists(st.lists(WORDS, max_size=12), min_size=1, max_size=15))
+def test_stop_words_match_python_filter(spark, token_lists):
+    from pyspark.ml.feature import StopWordsRemover
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(token_lists)], "i int, toks array<string>")
+    got = {r.i: r.kept for r in feat.remove_stop_words(df, "toks", "kept").collect()}
+    assert got == {i: [t for t in toks if t.lower() not in stop] for i, toks in enumerate(token_lists)}
+
+
+@SETTINGS
+@given(st.lists(st.text(min_size=0, max_size=12), min_size=1, max_size=25))
+def test_buckets_match_python_murmur3(spark, terms):
+    from test_features import bucket
+    df = spark.createDataFrame([(t,) for t in terms], "t string")
+    got = [r.bucket for r in feat.bucket_of_terms(df, "t").collect()]
+    assert got == [bucket(t) for t in terms]
