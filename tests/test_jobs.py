@@ -126,3 +126,14 @@ def test_forest_by_sender_kind_covers_every_test_row(spark, small):
     assert all(0.0 <= r.f1 <= 1.0 for r in rows)
     kinds = {r.kind for r in spark.read.parquet(os.path.join(small, "senders.parquet")).select("kind").distinct().collect()}
     assert {r.kind for r in rows} <= kinds
+
+
+def test_keyed_table_batch_ids_grow_and_skip_unfinished_attempts(spark, scratch):
+    table = os.path.join(scratch, "kt_ids")
+    assert keyed_table.next_batch_id(spark, table) == 0
+    os.makedirs(os.path.join(table, "_batch=0", "_attempt=x", "_temporary"))
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    assert keyed_table.read_current(spark, table, schema, ["k"], ["_batch"]).count() == 0
+    keyed_table.write_batch(spark.createDataFrame([(1,)], "k long"), table, 0)
+    assert keyed_table.next_batch_id(spark, table) == 1

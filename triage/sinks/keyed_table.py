@@ -58,7 +58,8 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequ
 def next_batch_id(spark: SparkSession, root: str) -> int:
     """One more than the largest batch id written so far (0 for a new table)."""
     try:
-        latest = (spark.read.parquet(root).select(F.max(BATCH_COLUMN)).first()[0])
+        latest = (spark.read.schema(f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string").parquet(root)
+                  .select(F.max(BATCH_COLUMN)).first()[0])
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
