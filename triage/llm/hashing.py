@@ -88,6 +88,19 @@ class Words:
         return mix((self._sums[ends] - self._sums[starts]) * _power(BASE_INVERSE, n + 1)[starts])
 
 
+class Rolling:
+    """Karp-Rabin hashes of all runs of a sequence, for any length, from one pass over it."""
+
+    def __init__(self, values: np.ndarray):
+        self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * _power(BASE, len(values)), out=self.sums[1:])
+
+    def runs(self, length: int) -> np.ndarray:
+        """Hash of the run of ``length`` values that starts at each place."""
+        whole = self.sums[length:] - self.sums[:len(self.sums) - length]
+        return whole * _power(BASE_INVERSE, len(whole))
+
+
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words in each text, and where each text's runs begin.
 
