@@ -127,9 +127,13 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
 
 def distinct(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct values of each text, and where each text's values begin."""
-    parts = [np.unique(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    out = np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])
-    return np.concatenate(parts) if parts else values[:0], out.astype(np.int64)
+    owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    order = np.argsort(values)
+    order = order[np.argsort(owner[order], kind="stable")]
+    values = values[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+    return values[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
 def reduce_texts(ufunc: np.ufunc, values: np.ndarray, bounds: np.ndarray, empty: int = 0) -> np.ndarray:
@@ -139,3 +143,15 @@ def reduce_texts(ufunc: np.ufunc, values: np.ndarray, bounds: np.ndarray, empty:
     if filled.any():
         result[filled] = ufunc.reduceat(values, bounds[:-1][filled])
     return result
+
+
+def signatures(values: np.ndarray, bounds: np.ndarray, coordinates: int) -> np.ndarray:
+    """MinHash signature of each text's values: a row of ``coordinates`` hashes.
+
+    Each is the least value in another pseudo-random order, made distinct from the
+    same value at other coordinates.
+    """
+    seeds = mix(np.arange(1, 2 * coordinates + 1, dtype=np.uint64) * np.uint64(BASE))
+    rows = [reduce_texts(np.minimum, values * (odd | np.uint64(1)) + shift, bounds)
+            for odd, shift in zip(seeds[:coordinates], seeds[coordinates:])]
+    return mix(np.stack(rows, axis=1) + np.arange(coordinates, dtype=np.uint64))

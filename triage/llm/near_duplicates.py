@@ -47,9 +47,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, values, bounds in _sets(batches, shingle_words):
             sums = hashing.reduce_texts(np.add, hashing.mix(values), bounds)
-            rows = [hashing.reduce_texts(np.minimum, values * np.uint64(odd) + np.uint64(shift), bounds)
-                    for odd, shift in _orders(coordinates)]
-            signature = hashing.mix(np.stack(rows, axis=1) + np.arange(coordinates, dtype=np.uint64)).ravel()
+            signature = hashing.signatures(values, bounds, coordinates).ravel()
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(np.diff(bounds)), pa.array(sums.view(np.int64)),
                  pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * coordinates,
@@ -112,12 +110,6 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle_words=4)
 
 
-def _orders(n: int) -> list[tuple[int, int]]:
-    """Fixed pseudo-random orders of 64-bit values, as (odd factor, shift)."""
-    seeds = hashing.mix(np.arange(1, 2 * n + 1, dtype=np.uint64) * np.uint64(hashing.BASE))
-    return [(int(a) | 1, int(b)) for a, b in zip(seeds[:n], seeds[n:])]
-
-
 def _sets(batches: Iterator[pa.RecordBatch], size: int, wanted: Membership | None = None
           ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Ids, distinct shingle hashes and their bounds, for blocks of whole texts."""
