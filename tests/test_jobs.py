@@ -20,16 +20,16 @@ def test_message_quarantine_partitions_the_input(spark, small, scratch):
     result = messages.quarantine_messages(spark, small, os.path.join(scratch, "mq"))
     table = messages.messages(spark, small)
     assert result["kept_rows"] + result["quarantined_rows"] == table.count()
-    kept = spark.read.parquet(result["kept"]).drop("reason")
+    kept = result["kept"].drop("reason")
     assert spark_rows(kept) == spark_rows(messages.drop_null_messages(spark, small))
-    reasons = {r.reason for r in spark.read.parquet(result["quarantined"]).select("reason").distinct().collect()}
+    reasons = {r.reason for r in result["quarantined"].select("reason").distinct().collect()}
     assert reasons <= {"null_label", "null_body", "null_label_and_body"}
 
 
 def test_student_quarantine_partitions_the_input(spark, small, scratch):
     result = students.quarantine_students(spark, small, os.path.join(scratch, "sq"))
     assert result["kept_rows"] + result["quarantined_rows"] == students.students(spark, small).count()
-    kept = spark.read.parquet(result["kept"]).drop("reason")
+    kept = result["kept"].drop("reason")
     assert spark_rows(kept) == spark_rows(students.drop_null_students(spark, small))
 
 
@@ -105,7 +105,7 @@ def test_command_line_jobs(spark, small):
     from triage import cli
     spam = cli.run_spam(spark, os.path.join(small, "messages.parquet"), "decision_tree")
     assert spam[0].summary().first().algorithm == "decision_tree"
-    both = cli.run_students(spark, os.path.join(small, "students.parquet"))
+    both = cli.run_students(spark, os.path.join(data_dir("sf0.01"), "students.parquet"))
     assert [r.algorithm for r in both] == ["decision_tree", "random_forest"]
 
 

@@ -13,10 +13,16 @@ def small():
     return data_dir("sf0.001")
 
 
-def test_student_probabilities_are_distributions(spark, small):
-    df = students.student_class_probabilities(spark, small)
+@pytest.fixture(scope="module")
+def levels():
+    """A folder whose student levels all occur on the training side."""
+    return data_dir("sf0.01")
+
+
+def test_student_probabilities_are_distributions(spark, levels):
+    df = students.student_class_probabilities(spark, levels)
     rows = df.collect()
-    assert len(rows) == students.valid_split(spark, small)[1].count()
+    assert len(rows) == students.valid_split(spark, levels)[1].count()
     for r in rows:
         assert sum(r.probability) == pytest.approx(1.0)
         assert min(r.probability) >= 0.0
@@ -25,10 +31,10 @@ def test_student_probabilities_are_distributions(spark, small):
         assert r.prediction == r.probability.index(best)
 
 
-def test_forest_without_bagging_equals_tree(spark, small):
-    tree = {r.record_id: r.predicted_skl for r in students.student_tree_predictions(spark, small).collect()}
+def test_forest_without_bagging_equals_tree(spark, levels):
+    tree = {r.record_id: r.predicted_skl for r in students.student_tree_predictions(spark, levels).collect()}
     forest = {r.record_id: r.predicted_skl
-              for r in students.student_forest_without_bagging(spark, small).collect()}
+              for r in students.student_forest_without_bagging(spark, levels).collect()}
     assert tree == forest
 
 
@@ -39,16 +45,16 @@ def test_models_beat_majority_on_students(spark):
         assert r.f1 > base, r
 
 
-def test_confusion_matrix_sums_to_test_rows(spark, small):
-    cm = students.student_tree_confusion_matrix(spark, small)
-    test = students.valid_split(spark, small)[1]
+def test_confusion_matrix_sums_to_test_rows(spark, levels):
+    cm = students.student_tree_confusion_matrix(spark, levels)
+    test = students.valid_split(spark, levels)[1]
     per_actual = {r.actual: r.n for r in cm.groupBy("actual").agg(F.sum("count").alias("n")).collect()}
     want = {r.skl: r["count"] for r in test.groupBy("skl").count().collect()}
     assert per_actual == want
 
 
-def test_fit_is_repeatable_across_input_layouts(spark, small):
-    train, test = students.valid_split(spark, small)
+def test_fit_is_repeatable_across_input_layouts(spark, levels):
+    train, test = students.valid_split(spark, levels)
     a = classify.evaluate_tabular(train.repartition(3), test, ["sst", "srt", "sat", "sap", "sep"], "skl",
                                   "record_id", (mdl.RANDOM_FOREST,))[0]
     b = classify.evaluate_tabular(train.coalesce(1), test, ["sst", "srt", "sat", "sap", "sep"], "skl",
@@ -112,12 +118,12 @@ def test_text_keyed_split_keeps_copies_together(spark, small):
     assert per_body.where("sides > 1").count() == 0
 
 
-def test_job_level_entry_points(spark, small):
+def test_job_level_entry_points(spark, small, levels):
     from triage.sources.tables import read_table
-    rows = classify.compare_models(read_table(spark, small, "students"),
+    rows = classify.compare_models(read_table(spark, levels, "students"),
                                    ["sst", "srt", "sat", "sap", "sep"], "skl", "record_id").collect()
     assert {r.algorithm for r in rows} == {"decision_tree", "random_forest"}
-    want = students.student_model_comparison(spark, small).collect()
+    want = students.student_model_comparison(spark, levels).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, want))
     text = classify.evaluate_text_classifier(read_table(spark, small, "messages"), "v2", "v1", "msg_id").first()
     assert tuple(text) == tuple(messages.spam_forest_evaluation(spark, small).first())

@@ -1,18 +1,21 @@
 """Command-line entry points for the two classification jobs.
 
-    python -m triage.cli spam MESSAGES_PATH [--algorithm random_forest|decision_tree]
-    python -m triage.cli students STUDENTS_PATH
+    python -m triage.cli spam PATH [--algorithm random_forest|decision_tree] [--label v1] [--text v2]
+    python -m triage.cli students PATH [--label skl] [--features sst,srt,sat,sap,sep]
 
-MESSAGES_PATH and STUDENTS_PATH are Parquet tables (a file or a folder) or,
-with ``--csv``, headed CSV exports.  Each job prints its input profile, the
-confusion matrix of each model on the held-out rows, and weighted F1.
+PATH is a Parquet table (a file or a folder) or, with ``--csv``, a headed CSV export.
+Without ``--key`` rows need no id: their own columns decide on which side of the
+split they fall.  Each job prints the schema, a preview and statistics of its input, rows
+per label, and for each model the whole confusion matrix and the weighted F1.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from triage.operators import models as mdl
 from triage.operators import profiling
@@ -20,58 +23,75 @@ from triage.operators.cleaning import valid_numeric_rows
 from triage.operators.split import train_test_split
 from triage.plans import classify
 from triage.sources.csv import csv_scan
-from triage.sources.schemas import MESSAGES, STUDENT_SCORES, STUDENTS
+from triage.sources.schemas import STUDENT_SCORES
 
+ROW_KEY = "_row_key"
 
-def _read(spark: SparkSession, path: str, as_csv: bool, schema) -> DataFrame:
-    if as_csv:
-        return csv_scan(spark, path, multiLine=True, escape='"')
-    return spark.read.schema(schema).parquet(path)
 
+def _read(spark: SparkSession, path: str, as_csv: bool, key: str | None, columns: Sequence[str]) -> DataFrame:
+    """The input with `ROW_KEY`: the key column, or the given columns joined by commas."""
+    # Quoted empty strings stay empty: the value that means null never occurs in the data.
+    df = (csv_scan(spark, path, multiLine=True, escape='"', nullValue="\x00") if as_csv
+          else spark.read.parquet(path))
+    own = F.col(f"`{key}`") if key else F.concat_ws(",", *(F.col(f"`{c}`").cast("string") for c in columns))
+    return df.withColumn(ROW_KEY, own)
 
-def run_spam(spark: SparkSession, path: str, algorithm: str, as_csv: bool = False) -> list:
-    """Spam job: profile, drop null label/body, split by msg_id, fit, score, evaluate."""
-    df = _read(spark, path, as_csv, MESSAGES)
-    profile = profiling.profile_dataset(df, "v1", ["msg_id"], text=["v1", "v2"])
-    profile.class_counts.show()
-    results = classify.evaluate_text(df, "v2", "v1", "msg_id", (algorithm,))
-    for r in results:
-        r.confusion_matrix.orderBy("actual", "predicted").show(truncate=False)
-        r.summary().show(truncate=False)
+
+def _show(df: DataFrame) -> None:
+    """Print all rows and whole values; for results of one row per label or column."""
+    df.show(max(1, df.count()), truncate=False)
+
+
+def _report(df: DataFrame, label: str, **columns: Sequence[str]) -> None:
+    profile = profiling.profile_dataset(df.drop(ROW_KEY), label, [*columns.values()][0], **columns)
+    for part in (profile.schema, profile.preview, profile.statistics, profile.class_counts):
+        _show(part)
+
+
+def _evaluate(results: list[classify.Evaluation]) -> list[classify.Evaluation]:
+    for result in results:
+        _show(result.confusion_matrix.orderBy("actual", "predicted"))
+        _show(result.summary())
     return results
 
 
-def run_students(spark: SparkSession, path: str, as_csv: bool = False) -> list:
+def run_spam(spark: SparkSession, path: str, algorithm: str = mdl.RANDOM_FOREST, as_csv: bool = False,
+             label: str = "v1", text: str = "v2", key: str | None = None) -> list[classify.Evaluation]:
+    """Spam job: profile, drop rows without label or text, split, fit, score, evaluate."""
+    df = _read(spark, path, as_csv, key, [label, text])
+    _report(df, label, text=[label, text])
+    return _evaluate(classify.evaluate_text(df, text, label, ROW_KEY, (algorithm,)))
+
+
+def run_students(spark: SparkSession, path: str, as_csv: bool = False, label: str = "skl",
+                 features: Sequence[str] = STUDENT_SCORES, key: str | None = None) -> list[classify.Evaluation]:
     """Comparison job: profile, set aside invalid rows, one split, tree and forest."""
-    df = _read(spark, path, as_csv, STUDENTS)
-    profile = profiling.profile_dataset(df, "skl", ["record_id"], numeric=STUDENT_SCORES)
-    profile.statistics.show()
-    profile.class_counts.show()
-    train, test = train_test_split(valid_numeric_rows(df, "skl", STUDENT_SCORES), 0.7, 42, "record_id")
-    results = classify.evaluate_tabular(train, test, STUDENT_SCORES, "skl", "record_id",
-                                        (mdl.DECISION_TREE, mdl.RANDOM_FOREST))
-    for r in results:
-        r.confusion_matrix.orderBy("actual", "predicted").show(truncate=False)
-        r.summary().show(truncate=False)
-    return results
+    df = _read(spark, path, as_csv, key, [*features, label])
+    _report(df, label, numeric=list(features))
+    train, test = train_test_split(valid_numeric_rows(df, label, features), 0.7, 42, ROW_KEY)
+    return _evaluate(classify.evaluate_tabular(train, test, features, label, ROW_KEY, mdl.ALGORITHMS))
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="triage")
-    sub = parser.add_subparsers(dest="job", required=True)
-    spam = sub.add_parser("spam", help="classify labelled messages as spam or ham")
-    spam.add_argument("path")
+    jobs = parser.add_subparsers(dest="job", required=True)
+    spam = jobs.add_parser("spam", help="classify labelled messages as spam or ham")
     spam.add_argument("--algorithm", choices=mdl.ALGORITHMS, default=mdl.RANDOM_FOREST)
-    spam.add_argument("--csv", action="store_true")
-    students = sub.add_parser("students", help="compare tree and forest on student levels")
-    students.add_argument("path")
-    students.add_argument("--csv", action="store_true")
+    spam.add_argument("--label", default="v1")
+    spam.add_argument("--text", default="v2")
+    students = jobs.add_parser("students", help="compare tree and forest on student levels")
+    students.add_argument("--label", default="skl")
+    students.add_argument("--features", default=",".join(STUDENT_SCORES), help="numeric columns, separated by commas")
+    for job in (spam, students):
+        job.add_argument("path")
+        job.add_argument("--csv", action="store_true")
+        job.add_argument("--key", help="column that identifies a row")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"triage-{args.job}").getOrCreate()
     if args.job == "spam":
-        run_spam(spark, args.path, args.algorithm, args.csv)
+        run_spam(spark, args.path, args.algorithm, args.csv, args.label, args.text, args.key)
     else:
-        run_students(spark, args.path, args.csv)
+        run_students(spark, args.path, args.csv, args.label, args.features.split(","), args.key)
 
 
 if __name__ == "__main__":

@@ -13,9 +13,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STORED = "v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
-
-
 def to_array(vector: Column) -> Column:
     """All slots of a vector as array<double>."""
     return vector_to_array(vector, "float64")
@@ -23,7 +20,7 @@ def to_array(vector: Column) -> Column:
 
 def stored_form(vector: Column) -> Column:
     """The vector's stored struct (type, size, indices, values)."""
-    return F.from_json(F.to_json(F.struct(vector.alias("v"))), _STORED)["v"]
+    return F.unwrap_udt(vector)
 
 
 def slot_indices(stored: Column) -> Column:

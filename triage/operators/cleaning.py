@@ -63,15 +63,17 @@ def valid_numeric_rows(df: DataFrame, label: str, features: Sequence[str]) -> Da
     return drop_null_rows(df, [*features, label])
 
 
-def write_validated(df: DataFrame, reason: Column, path: str) -> dict[str, str]:
+def write_validated(df: DataFrame, reason: Column, path: str) -> dict[str, DataFrame]:
     """Write kept and quarantined rows in one pass over the input.
 
     Rows are tagged with their reason (null when kept) and written once,
     partitioned by outcome, so the input is scanned a single time.  Returns
-    the folders of the clean and the quarantined table.  ``path`` must be a
-    new folder.
+    the tables ``kept`` and ``quarantined``, either of which may be empty.
+    ``path`` must be a new folder.
     """
     tagged = df.withColumn("reason", reason).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("quarantined")))
     tagged.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-    return {"kept": f"{path}/outcome=kept", "quarantined": f"{path}/outcome=quarantined"}
+    # The schema is given because an outcome without rows has no folder.
+    written = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    return {outcome: written.where(F.col("outcome") == outcome).drop("outcome") for outcome in ("kept", "quarantined")}

@@ -20,11 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage.functions.vectors import to_array
+from triage.session import touch
 
+#: Written into a model's folder once all of it is there.
+SAVED = "_SAVED"
 DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 ALGORITHMS = (DECISION_TREE, RANDOM_FOREST)
 
+#: Partitions of the training layout.  Fixed, not a session setting, because seeded fits
+#: depend on it; give a larger number for training sets beyond a few GB.
+FIT_PARTITIONS = 16
+
 # Spark ML's tree defaults, which the classification jobs rely on.
 TREE_DEFAULTS = {"maxDepth": 5, "maxBins": 32, "minInstancesPerNode": 1, "minInfoGain": 0.0,
                  "impurity": "gini"}
@@ -59,22 +66,15 @@ def score_rows(model, df: DataFrame) -> DataFrame:
     return scores(model.transform(df))
 
 
-def fit_partitions(spark: SparkSession, requested: int | None = None) -> int:
-    """Partition count of the training layout: the given one, else the shuffle setting."""
-    if requested:
-        return requested
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def stable_layout(df: DataFrame, key: Sequence[str], order: Sequence[str],
-                  partitions: int) -> DataFrame:
-    """Hash-partition by key to a fixed count and sort within partitions.
+                  partitions: int | None = None) -> DataFrame:
+    """Hash-partition by key to ``partitions`` (`FIT_PARTITIONS` by default) and sort within them.
 
     Makes seeded model fits independent of how the input arrived.  The key
     is a row id, so the partitions are even; ``order`` must order rows fully
     (copies of a row are interchangeable).
     """
-    return df.repartition(partitions, *key).sortWithinPartitions(*order)
+    return df.repartition(partitions or FIT_PARTITIONS, *key).sortWithinPartitions(*order)
 
 
 def persist(df: DataFrame) -> DataFrame:
@@ -115,6 +115,7 @@ def predicted_probability(probability: str = "probability",
 def save_model(model: PipelineModel, path: str) -> str:
     """Save fitted stages to a new folder (an existing folder is an error)."""
     model.write().save(path)
+    touch(SparkSession.active(), f"{path}/{SAVED}")
     return path
 
 

@@ -39,7 +39,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str],
         if name in pivots:
             # Deviations of large integers (ids) lose digits in double
             # arithmetic; centre them on a nearby value first, exactly.
-            shifted = (F.col(name) - F.lit(pivots[name])).cast("double")
+            shifted = (F.col(name).cast("decimal(20,0)") - F.lit(pivots[name]).cast("decimal(20,0)")).cast("double")
             mean = F.avg(shifted) + F.lit(float(pivots[name]))
             spread = F.stddev_samp(shifted)
         else:
@@ -54,15 +54,13 @@ def describe_columns(df: DataFrame, columns: Sequence[str],
 
 
 def _integral_pivots(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """A value of each integer column taken from one row (a one-row read)."""
+    """The smallest value of each integer column that has one."""
     types = dict(df.dtypes)
     integral = [c for c in columns if types[c] in ("bigint", "int", "smallint", "tinyint")]
     if not integral:
         return {}
-    row = df.select(*integral).limit(1).collect()
-    if not row:
-        return {}
-    return {c: int(row[0][c]) for c in integral if row[0][c] is not None}
+    row = df.agg(*(F.min(c).alias(c) for c in integral)).first()
+    return {c: int(row[c]) for c in integral if row[c] is not None}
 
 
 def describe_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -21,7 +21,6 @@ from triage.operators import features as feat
 from triage.operators import metrics
 from triage.operators import models as mdl
 from triage.operators.cleaning import drop_null_rows
-from triage.operators.partitioning import spread
 from triage.operators.split import train_test_split
 
 LABEL_INDEX = "label_index"
@@ -80,22 +79,16 @@ def featurize_text(train: DataFrame, text: str, label: str, key: str,
                    num_buckets: int = feat.NUM_BUCKETS, partitions: int | None = None) -> Featurized:
     """Learn the label dictionary and IDF on train rows; persist their features.
 
-    Bodies are tokenized and hashed where they are read (spread over the
-    cores first only if they arrive in fewer splits than cores), so the one
-    shuffle that fixes the training layout moves compact term-count vectors,
-    not text.  The persisted counts then feed the dictionary, the IDF fit
-    and the model fit without reading the bodies again.
+    The one shuffle that fixes the training layout comes first, so tokenizing
+    is spread evenly however the input arrived.  The persisted counts then feed
+    the dictionary, the IDF fit and the model fit without reading the bodies again.
     """
     text_stages = feat.text_stages(text, num_buckets)
     counts_col = text_stages[-1].getOutputCol()
-    hashed = spread(train.select(key, label, text))
+    hashed = mdl.stable_layout(train.select(key, label, text), [key], [key, label, text], partitions)
     for stage in text_stages:
         hashed = stage.transform(hashed)
-    hashed = hashed.select(key, label, F.xxhash64(text).alias("_text_hash"), counts_col)
-    spark = train.sparkSession
-    laid_out = mdl.stable_layout(hashed, [key], [key, label, "_text_hash"],
-                                 mdl.fit_partitions(spark, partitions))
-    counted = mdl.persist(laid_out.select(label, counts_col))
+    counted = mdl.persist(hashed.select(label, counts_col))
 
     labels, train_rows = feat.dictionary_labels(counted, label)
     indexer = feat.label_indexer(labels, label, LABEL_INDEX)
@@ -106,6 +99,15 @@ def featurize_text(train: DataFrame, text: str, label: str, key: str,
                       train_rows=train_rows, train_features=train_features, persisted=counted)
 
 
+def known_labels(test: DataFrame, label: str, labels: Sequence[str]) -> DataFrame:
+    """``test`` as it is; reading it fails at a label that training rows don't have.
+
+    The check is a filter, which Spark evaluates whichever columns are read later.
+    """
+    unseen = F.raise_error(F.concat(F.lit("label not seen in training: "), F.col(label).cast("string")))
+    return test.where(F.when(F.col(label).isin(list(labels)), True).otherwise(unseen.cast("boolean")))
+
+
 def fit_model(featurized: Featurized, algorithm: str, seed: int = 42, **params) -> PipelineModel:
     """Fit a tree or forest on featurized training rows; return all stages as one model."""
     classifier = mdl.estimator(algorithm, FEATURES, LABEL_INDEX, seed, **params).fit(
@@ -140,7 +142,7 @@ def evaluate_text(df: DataFrame, text: str, label: str, key: str,
         for algorithm in algorithms:
             model = fit_model(featurized, algorithm, seed, **params)
             out.append(Evaluation(algorithm, model, featurized.labels, featurized.train_rows,
-                                  label, model.transform(spread(test))))
+                                  label, model.transform(known_labels(test, label, featurized.labels))))
         return out
     finally:
         featurized.release()
@@ -165,9 +167,8 @@ def featurize_tabular(train: DataFrame, features: Sequence[str], label: str, key
                       partitions: int | None = None) -> Featurized:
     """Pack the feature columns of train rows, persist them, learn the label dictionary."""
     assembler = feat.feature_assembler(features, FEATURES)
-    spark = train.sparkSession
     laid_out = mdl.stable_layout(train.select(key, label, *features), [key],
-                                 [key, label, *features], mdl.fit_partitions(spark, partitions))
+                                 [key, label, *features], partitions)
     packed = mdl.persist(assembler.transform(laid_out).select(label, FEATURES))
     labels, train_rows = feat.dictionary_labels(packed, label)
     indexer = feat.label_indexer(labels, label, LABEL_INDEX)
@@ -188,7 +189,7 @@ def evaluate_tabular(train: DataFrame, test: DataFrame, features: Sequence[str],
             params = (params_by_algorithm or {}).get(algorithm, {})
             model = fit_model(featurized, algorithm, seed, **params)
             out.append(Evaluation(algorithm, model, featurized.labels, featurized.train_rows,
-                                  label, model.transform(test)))
+                                  label, model.transform(known_labels(test, label, featurized.labels))))
         return out
     finally:
         featurized.release()
@@ -259,7 +260,7 @@ def compare_on_test(featurized: Featurized, models: dict[str, PipelineModel], te
     confusion matrix and weighted F1.  The test side is read a single time
     however many models are compared.
     """
-    scored = spread(test)
+    scored = known_labels(test, label, featurized.labels)
     for stage in featurized.stages:
         scored = stage.transform(scored)
     pairs = []

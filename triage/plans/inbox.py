@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triage.operators import models as mdl
-from triage.operators.partitioning import spread
 from triage.plans import classify
 from triage.plans.messages import KEY, LABEL, SEED, TEXT, messages
-from triage.session import list_folders, run_path, state_path
+from triage.session import exists, list_folders, run_path, state_path
 from triage.sinks import keyed_table
+from triage.sources.schemas import INBOX
 from triage.sources.tables import read_table, table_path
 
 VERDICT_SCHEMA = T.StructType([
@@ -45,17 +45,13 @@ def fit_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 def latest_spam_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
     """The most recently saved spam model for this corpus, or None.
 
-    A folder left half-written by an interrupted save fails to load and is
-    passed over for the next older one.
+    Folders without the mark of a finished save were left by an interrupted one and are
+    passed over; a saved model that doesn't load is an error.
     """
     root = models_root(spark, data_dir)
     for name in reversed(list_folders(spark, root)):
-        if not name.startswith("run-"):
-            continue
-        try:
+        if name.startswith("run-") and exists(spark, f"{root}/{name}/{mdl.SAVED}"):
             return mdl.load_model(f"{root}/{name}")
-        except Exception:
-            continue
     return None
 
 
@@ -73,7 +69,7 @@ def verdicts(model: PipelineModel, inbox: DataFrame) -> DataFrame:
     table keeps one per id.  Scoring the ~1% repeats costs less than
     shuffling every body to drop them first.
     """
-    bodies = spread(inbox.where(F.col("body").isNotNull()).select(KEY, F.col("body").alias(TEXT)))
+    bodies = inbox.where(F.col("body").isNotNull()).select(KEY, F.col("body").alias(TEXT))
     scored = model.transform(bodies)
     return scored.select(KEY, classify.PREDICTED,
                          mdl.predicted_probability().alias("probability"))
@@ -93,6 +89,11 @@ def current_verdicts(spark: SparkSession, table: str) -> DataFrame:
     return keyed_table.read_current(spark, table, VERDICT_SCHEMA, [KEY], [keyed_table.BATCH_COLUMN])
 
 
+def set_aside_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Inbox rows without a body, one per message id however often they were scored."""
+    return keyed_table.read_current(spark, table, INBOX, [KEY], [keyed_table.BATCH_COLUMN])
+
+
 def inbox_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the spam forest, score the inbox, merge verdicts by msg_id."""
     root = state_path(spark, "inbox_batch_scoring", table_path(data_dir, "messages"),
@@ -112,10 +113,10 @@ def inbox_verdict_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = load_or_fit_spam_model(spark, data_dir)
     box = read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
-    scored = model.transform(spread(box.select(KEY, "received_at", F.col("body").alias(TEXT))))
+    scored = model.transform(box.select(KEY, "received_at", F.col("body").alias(TEXT)))
     per_message = scored.groupBy(KEY).agg(F.min("received_at").alias("received_at"),
                                           F.max(classify.PREDICTED).alias("verdict"))
-    daily = per_message.groupBy(F.to_date("received_at").alias("day")).agg(
+    daily = per_message.groupBy(F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(F.col("verdict") == "spam", 1)).alias("predicted_spam"))
     labelled = messages(spark, data_dir).where(F.col(LABEL).isNotNull() & F.col(TEXT).isNotNull())

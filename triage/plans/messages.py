@@ -16,7 +16,6 @@ from triage.functions.split import TEST, TRAIN
 from triage.functions.text import code_points
 from triage.operators import cleaning, features as feat, metrics, profiling, terms
 from triage.operators import models as mdl
-from triage.operators.partitioning import spread
 from triage.operators.split import assign_side, train_test_split
 from triage.plans import classify
 from triage.session import run_path
@@ -69,7 +68,7 @@ def message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: rows, mean and maximum length in code points, mean token count."""
-    toks = feat.tokens(spread(labelled(spark, data_dir)), TEXT, "_tokens")
+    toks = feat.tokens(labelled(spark, data_dir), TEXT, "_tokens")
     return toks.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg(code_points(F.col(TEXT))).alias("mean_chars"),
@@ -120,20 +119,18 @@ def drop_blank_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_messages(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write kept rows and quarantined rows (with a reason) in one pass.
 
-    Returns the two table folders and their row counts.
+    Returns the two tables and their row counts.
     """
-    paths = cleaning.write_validated(messages(spark, data_dir),
-                                     cleaning.null_reason(F.col(LABEL), F.col(TEXT)), out_dir)
-    kept = spark.read.parquet(paths["kept"])
-    quarantined = spark.read.parquet(paths["quarantined"])
-    return {**paths, "kept_rows": kept.count(), "quarantined_rows": quarantined.count()}
+    tables = cleaning.write_validated(messages(spark, data_dir),
+                                      cleaning.null_reason(F.col(LABEL), F.col(TEXT)), out_dir)
+    return {**tables, **{f"{name}_rows": table.count() for name, table in tables.items()}}
 
 
 def message_null_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows (msg_id, reason) of a validation run over the corpus."""
     out = run_path(spark, "message_null_quarantine", table_path(data_dir, "messages"))
     result = quarantine_messages(spark, data_dir, out)
-    return spark.read.parquet(result["quarantined"]).select(KEY, "reason")
+    return result["quarantined"].select(KEY, "reason")
 
 
 # ---------------------------------------------------------------- split
@@ -173,7 +170,7 @@ def spam_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tokens and buckets
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(messages(spark, data_dir).select(KEY, LABEL, TEXT).where(F.col(TEXT).isNotNull()))
+    return messages(spark, data_dir).select(KEY, LABEL, TEXT).where(F.col(TEXT).isNotNull())
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +197,7 @@ def fit_idf_on_train(spark: SparkSession, data_dir: str):
     """Hashed term counts of training bodies and the IDF model learned from them."""
     train, _ = labelled_split(spark, data_dir)
     stages = feat.text_stages(TEXT)
-    counted = spread(train)
+    counted = train
     for stage in stages:
         counted = stage.transform(counted)
     counts_col = stages[-1].getOutputCol()
@@ -226,21 +223,21 @@ def message_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, weight) of test rows, weighted by training IDF."""
     _, test = labelled_split(spark, data_dir)
     stages, idf = fit_idf_on_train(spark, data_dir)
-    return _tf_idf(spread(test), stages, idf)
+    return _tf_idf(test, stages, idf)
 
 
 def inbox_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, weight) of inbox bodies, weighted by training IDF."""
     stages, idf = fit_idf_on_train(spark, data_dir)
-    inbox = spread(read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
-                   .select(KEY, F.col("body").alias(TEXT)))
+    inbox = (read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
+             .select(KEY, F.col("body").alias(TEXT)))
     return _tf_idf(inbox, stages, idf)
 
 
 # ---------------------------------------------------------------- term statistics
 
 def _labelled_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.terms(spread(labelled(spark, data_dir)), TEXT)
+    return feat.terms(labelled(spark, data_dir), TEXT)
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:

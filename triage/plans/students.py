@@ -67,16 +67,15 @@ def drop_null_students(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_students(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write usable rows and quarantined rows (with the first reason) in one pass."""
     df = students(spark, data_dir)
-    paths = cleaning.write_validated(df, cleaning.invalid_numeric_reason(df, LABEL, STUDENT_SCORES),
-                                     out_dir)
-    return {**paths, "kept_rows": spark.read.parquet(paths["kept"]).count(),
-            "quarantined_rows": spark.read.parquet(paths["quarantined"]).count()}
+    tables = cleaning.write_validated(df, cleaning.invalid_numeric_reason(df, LABEL, STUDENT_SCORES),
+                                      out_dir)
+    return {**tables, **{f"{name}_rows": table.count() for name, table in tables.items()}}
 
 
 def student_invalid_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_path(spark, "student_invalid_quarantine", table_path(data_dir, "students"))
     result = quarantine_students(spark, data_dir, out)
-    return spark.read.parquet(result["quarantined"]).select(KEY, "reason")
+    return result["quarantined"].select(KEY, "reason")
 
 
 def student_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triage.session import is_folder
 from triage.sources.schemas import DECLARED
 
 
@@ -34,12 +35,10 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str,
     table stored as a folder of part files (``<name>.parquet/part-*``): the
     source watches ``data_dir`` and keeps only that table's files.
     """
-    import os
-
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(DECLARED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" in path or os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
