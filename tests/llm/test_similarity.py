@@ -7,6 +7,7 @@ import pytest
 
 from triage.llm.components import connected_components
 from triage.llm.contamination import contaminated_documents, greedy_tiles
+from triage.llm.linking import linked_components
 from triage.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from triage.llm.repeated_passages import repeated_passages
 
@@ -53,6 +54,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_no_link_is_lost_among_variants_that_share_their_edits(spark, seed):
+    """Sets of one family lose and gain items that others of it lose and gain too."""
+    rand = random.Random(seed)
+    sets = {}
+    for i in range(1, 121):
+        lost = rand.sample(range(12), rand.randint(0, 7))
+        gained = [rand.choice([100 + rand.randrange(8), 1000 + 10 * i + k]) for k in range(rand.randint(0, 7))]
+        sets[i] = set(range(40)) - set(lost) | set(gained)
+    rows = [("common", i, len(items), rand.randint(1, 5)) for i, items in sets.items()]
+    found = linked_components(spark.createDataFrame(rows, "key string, id long, size int, centrality int"),
+                              spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()],
+                                                    "id long, items array<long>"), 80).collect()
+    label = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    label[b] = min(label[a], label[b])
+    assert {i: i for i in sets} | {r["id"]: r["label"] for r in found} == label
+
+
 def test_near_duplicates_keep_columns_and_take_empty_tables(spark):
     rows = [(1, "a b c d e f", "x", 5), (2, "a b c d e f", "y", 6), (3, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string, size int")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage.llm import hashing
-from triage.llm.linking import linked_components, verified
+from triage.llm.linking import linked_components
 from triage.llm.tables import Membership, cut
 
 #: Signature length, and the coordinates that a pair must agree in.  At a similarity of
@@ -78,14 +78,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     signatures = members.select("id", "signature")
     sets = texts.mapInArrow(full_sets, "id long, items array<long>")
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame) -> DataFrame:
         agreeing = F.size(F.filter(F.zip_with("left", "right", lambda x, y: x == y), lambda same: same))
-        close = (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
-                 .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
-                 .where(agreeing >= matches).select("a", "b"))
-        return verified(close, sets, percent)
+        return (pairs.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
+                .join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
+                .where(agreeing >= matches).select("a", "b"))
 
-    labels = linked_components(prefix, verify, percent / 100)
+    labels = linked_components(prefix, sets, percent, likely)
     named = (classes.join(labels, "id", "left")
              .select("content", F.coalesce("label", "id").alias("component_id")))
     return (described.join(named, "content", "left")
