@@ -48,15 +48,18 @@ def linked_components(postings: DataFrame, sets: DataFrame, percent: int,
     # An id with several sets has no single distance, so nothing is concluded from it.
     distances = (measured.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("difference").alias("distance"))
                  .where("n = 1").drop("n"))
+    # Items have few keys each; a pair that shares several is formed under the first of them alone.
+    keys = cut(mixed.groupBy("id").agg(F.collect_set("key").alias("keys")))
     known = cut(mixed.withColumns({"a": F.least("id", "leader"), "b": F.greatest("id", "leader")})
                 .join(distances, ["a", "b"], "left").drop("a", "b")
-                .join(own_items(sets, mixed.select("id").distinct()), "id", "left"))
+                .join(keys, "id").join(own_items(sets, keys.select("id")), "id", "left"))
 
     strays = (known.where("group != main")
-              .select("key", *(F.col(c).alias(f"stray_{c}") for c in ("id", "size", "group", "distance", "own"))))
+              .select("key", *(F.col(c).alias(f"stray_{c}") for c in ("id", "size", "group", "distance", "own", "keys"))))
     apart = (strays.join(known.where("id != leader"), "key")
              .where("group != stray_group and (group = main or id < stray_id)")
-             .where(_possible(F.col("size") + F.col("stray_size"), _least_difference(), percent))
+             .where(_possible(F.col("size") + F.col("stray_size"), _least_difference(), percent)
+                    & (F.col("key") == F.array_min(F.array_intersect("keys", "stray_keys"))))
              .select(F.least("id", "stray_id").alias("a"), F.greatest("id", "stray_id").alias("b")).distinct())
     late = (differences(likely(apart), sets)
             .where(_possible(F.col("total"), F.col("difference"), percent)).select("a", "b"))
