@@ -102,6 +102,20 @@ def test_passages_pasted_into_other_texts_are_found(spark):
     assert found == passage.strip() and got[0]["n_words"] == len(passage.split())
 
 
+def test_passages_that_begin_and_end_within_sentences_are_found_whole(spark):
+    words = random.Random(8)
+    source = _text(words, 600, 10**6).split()
+    rows, expected = [(1, " ".join(source))], {}
+    for i in range(2, 60):
+        n, at = 20 + i // 2, words.randrange(500)
+        before, passage = _text(words, words.randint(0, 30), 10**6) + f" é{i} ", " ".join(source[at:at + n])
+        rows.append((i, before + passage + " " + _text(words, 9, 10**6)))
+        if n >= 25:
+            expected[i] = (len(before), len(before) + len(passage), n, 1)
+    got = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(got) == len(expected) and {r["doc_id"]: tuple(r)[1:] for r in got} == expected
+
+
 def _tiles(item, text, least):
     free, tiles = ([True] * len(item), [w != 0 for w in text]), []
     while True:

@@ -100,6 +100,10 @@ class Rolling:
         whole = self.sums[length:] - self.sums[:len(self.sums) - length]
         return whole * _power(BASE_INVERSE, len(whole))
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the values from each start up to its end."""
+        return (self.sums[ends] - self.sums[starts]) * _power(BASE_INVERSE, len(self.sums))[starts]
+
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words in each text, and where each text's runs begin.
