@@ -50,6 +50,14 @@ def test_page_text():
     assert main_text(None, set()) == main_text("", set()) == ""
 
 
+def test_wrappers_named_after_a_page_part_keep_the_article():
+    side = "<div class='sidebar'><article>Teaser</article></div>"
+    assert main_text(f"<div class='content-sidebar-wrap'>{side}<main><p>Text</p><div class='share'>S</div></main></div>", set()) == "Text"
+    assert main_text(f"<div class='site has-sidebar'><article><p>Text</p></article>{side}</div>", set()) == "Text"
+    assert main_text("<main><div id='with-menu'><article>Text</article></div><div class='related'>R</div></main>", set()) == "Text"
+    assert main_text(f"{side}<article>A longer text</article>", set()) == "A longer text"
+
+
 def test_what_all_pages_of_a_host_repeat_is_left_out_but_copies_are_not(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><h1>Title {i}</h1><p>Text {i} {'w' * i}</p><div>Join us</div></article>")
             for i in range(12)]

@@ -44,20 +44,37 @@ class Run:
     chrome: bool
     article: bool
     linked: bool
+    marks: frozenset[int] = frozenset()  # elements around it whose class or id names a page part
+
+
+@dataclass
+class Element:
+    """An open element, and what holds for text in it."""
+
+    name: str
+    chrome: bool = False
+    article: bool = False
+    linked: bool = False
+    marks: frozenset[int] = frozenset()
+    body: str = ""  # "main" or "article" if it is one
 
 
 def runs(html: str | None) -> list[Run]:
-    """All text runs of a page in order; markup errors are taken as browsers mostly do."""
+    """All text runs of a page in order; markup errors are taken as browsers mostly do.
+
+    Class names and ids such as ``has-sidebar`` also stand on wrappers of the whole page,
+    so they don't count on elements that hold the main element or the first article,
+    unless unmarked articles have more text.
+    """
     found: list[Run] = []
-    # Open elements: name, and what holds for text in them (chrome, article, linked).
-    stack: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+    stack = [Element("")]
+    wrappers: dict[str, frozenset[int]] = {}  # marked elements around the first main element and article
     html, at, block = html or "", 0, 0
     while at < len(html):
         tag = TAG.search(html, at)
         end = tag.start() if tag else len(html)
         if end > at:
-            name, chrome, article, linked = stack[-1]
-            found.append(Run(unescape(html[at:end]), block, "/".join(e[0] for e in stack[1:]), chrome, article, linked))
+            found.append(_run(unescape(html[at:end]), block, "/".join(e.name for e in stack[1:]), stack[-1]))
         if not tag:
             break
         at = tag.end()
@@ -66,47 +83,66 @@ def runs(html: str | None) -> list[Run]:
             continue
         block += name in BLOCKS
         if name in ("br", "td", "th"):
-            found.append(Run(" ", block, "", stack[-1][1], stack[-1][2], stack[-1][3]))
+            found.append(_run(" ", block, "", stack[-1]))
         if tag[1] or tag[4]:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
+                if stack[i].name == name:
                     del stack[i:]
                     break
             continue
         _close_siblings(stack, name)
         if name not in VOID:
-            stack.append(_opened(stack[-1], name, tag[3] or tag[6] or ""))
+            stack.append(_opened(stack[-1], name, tag[3] or tag[6] or "", at))
+            body = stack[-1].body
+            if body == "main" and "main" not in wrappers:
+                wrappers = {"main": stack[-1].marks}  # articles before it are teasers
+            elif body and not stack[-1].chrome:
+                wrappers.setdefault("article", stack[-1].marks)
         if name in RAW:
             close = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
             stack.pop()
+    lifted = frozenset().union(*wrappers.values())
+    if "main" not in wrappers:
+        # A sidebar can come first, with a teaser: then the articles outside it have more text.
+        inside, outside = (sum(len(r.text) for r in found if r.article and not r.chrome and bool(r.marks) == marked
+                               and r.marks <= lifted) for marked in (True, False))
+        lifted = lifted if inside > outside else frozenset()
+    for run in found:
+        run.chrome = run.chrome or not run.marks <= lifted
     return found
 
 
-def _close_siblings(stack: list[tuple[str, bool, bool, bool]], name: str) -> None:
+def _run(text: str, block: int, path: str, around: Element) -> Run:
+    return Run(text, block, path, around.chrome, around.article, around.linked, around.marks)
+
+
+def _close_siblings(stack: list[Element], name: str) -> None:
     """A new element ends an open one that cannot hold it."""
     kinds = {"p"} if name in BLOCKS else set()
     if name in SIBLINGS:
         kinds |= {"dt", "dd"} if name in ("dt", "dd") else {"td", "th"} if name in ("td", "th") else {name}
     for kind in kinds:
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] == kind:
+            if stack[i].name == kind:
                 del stack[i:]
                 break
-            if stack[i][0] in SIBLINGS[kind]:
+            if stack[i].name in SIBLINGS[kind]:
                 break
 
 
-def _opened(parent: tuple[str, bool, bool, bool], name: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    _, chrome, article, linked = parent
+def _opened(parent: Element, name: str, attributes: str, number: int) -> Element:
     found = {k.lower(): unescape(a or b or c or "") for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower()))
     role = found.get("role", "").lower()
     marks = words & CHROME_WORDS
     if marks <= {"header", "banner"} and words & ARTICLE_WORDS:
         marks = set()  # the heading of the article itself
-    body = name in ("html", "body", "main", "article")
-    chrome = chrome or name in CHROME or role in CHROME_ROLES or "hidden" in found or bool(marks) and not body
+    body = "main" if "main" in (name, role) else "article" if "article" in (name, role) else ""
+    if name in ("html", "body", "main", "article") or role == "main":
+        marks = set()
+    chrome = parent.chrome or name in CHROME or role in CHROME_ROLES or "hidden" in found
     if name == "header":
-        chrome = chrome or not article
-    return name, chrome, article or name in ("article", "main") or role in ("article", "main"), linked or name == "a"
+        chrome = chrome or not parent.article
+    return Element(name, chrome, parent.article or bool(body), parent.linked or name == "a",
+                   parent.marks | {number} if marks else parent.marks, body)
