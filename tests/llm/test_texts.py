@@ -68,6 +68,18 @@ def test_what_all_pages_of_a_host_repeat_is_left_out_but_copies_are_not(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_fixed_lines_beside_paragraphs_are_left_out(spark):
+    parts = {i: [(tag, f"Text {k} in {tag} of page {i}") for tag, n in (("p", i % 4 + 1), ("h2", i // 2 % 3 + 1)) for k in range(n)]
+             for i in range(24)}
+    # A heading that many articles have, with an id made from it, is no part of the template.
+    rows = [(i, f"http://a.example/{i}", f"<body class='page-{i}'>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in found)
+             + "<h2 id='my-summary'>My summary</h2>" * (i % 2) + "<p>All rights reserved</p><p>Call us</p>")
+            for i, found in parts.items()]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"].split("\n") for r in got} == {
+        i: [text for _, text in found] + ["My summary"] * (i % 2) for i, found in parts.items()}
+
+
 def test_fingerprints_keep_the_rightmost_minimum_of_each_window(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abc", k=n)) for n in (*range(12), 40, 300)] + [None]

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
@@ -45,6 +46,7 @@ class Run:
     article: bool
     linked: bool
     marks: frozenset[int] = frozenset()  # elements around it whose class or id names a page part
+    around: tuple[str, ...] = ()  # the open elements by path, class, id and place, each on its own
 
 
 @dataclass
@@ -57,6 +59,9 @@ class Element:
     linked: bool = False
     marks: frozenset[int] = frozenset()
     body: str = ""  # "main" or "article" if it is one
+    path: str = ""
+    around: tuple[str, ...] = ()
+    children: Counter[str] = field(default_factory=Counter)
 
 
 def runs(html: str | None) -> list[Run]:
@@ -74,7 +79,7 @@ def runs(html: str | None) -> list[Run]:
         tag = TAG.search(html, at)
         end = tag.start() if tag else len(html)
         if end > at:
-            found.append(_run(unescape(html[at:end]), block, "/".join(e.name for e in stack[1:]), stack[-1]))
+            found.append(_run(unescape(html[at:end]), block, stack[-1].path, stack[-1]))
         if not tag:
             break
         at = tag.end()
@@ -114,7 +119,7 @@ def runs(html: str | None) -> list[Run]:
 
 
 def _run(text: str, block: int, path: str, around: Element) -> Run:
-    return Run(text, block, path, around.chrome, around.article, around.linked, around.marks)
+    return Run(text, block, path, around.chrome, around.article, around.linked, around.marks, around.around)
 
 
 def _close_siblings(stack: list[Element], name: str) -> None:
@@ -144,5 +149,10 @@ def _opened(parent: Element, name: str, attributes: str, number: int) -> Element
     chrome = parent.chrome or name in CHROME or role in CHROME_ROLES or "hidden" in found
     if name == "header":
         chrome = chrome or not parent.article
+    path = f"{parent.path}/{name}"
+    parent.children[name] += 1
+    # Classes stand alone, as pages often have one of their own among those of the template.
+    around = (path, f"{path}:{parent.children[name]}", *(f"{path}.{c}" for c in found.get("class", "").split()),
+              *(f"{path}#{i}" for i in found.get("id", "").split()))
     return Element(name, chrome, parent.article or bool(body), parent.linked or name == "a",
-                   parent.marks | {number} if marks else parent.marks, body)
+                   parent.marks | {number} if marks else parent.marks, body, path, parent.around + around)

@@ -1,17 +1,17 @@
 """Main text of web pages, with what all pages of a host share taken out.
 
-The pages of a host come from templates.  Tags and text runs that occur equally often
-on every page where they occur form equivalence classes; large and frequent classes
-whose elements nest in one another are the template, and text in them is boilerplate
-wherever it stands.  What remains are the slots that pages fill in: those of the
-article are returned, those of menus, adverts and the like are not.
+The pages of a host come from templates, often several.  Elements and text runs that
+occur on the same pages form equivalence classes; a class on enough pages is part of a
+template, and its text is boilerplate where it stands within the elements of its class.
+What remains are the slots that pages fill in: those of the article are returned, those
+of menus, adverts and the like are not.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -26,6 +26,7 @@ from triage.llm.tables import Membership, cut, small
 MIN_PAGES = 8
 MIN_SHARE = 0.8
 SPACE = re.compile(r"[\s\xa0]+")
+NO_WORD = re.compile(r"[\W_]+")
 
 
 def page_host(url: Column) -> Column:
@@ -33,61 +34,83 @@ def page_host(url: Column) -> Column:
 
 
 def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Text runs of each host's template: ``host`` and ``fixed``, an array of hashes.
+    """Templates of each host: ``host`` and ``fixed``, an array of token hashes, each followed by its class.
 
     ``pages`` has ``host`` and ``html``.  Pages that agree in their longest text run are
     copies and count once, so a copied article does not pass for a template.
     """
+    pages = pages.where("html is not null").select("host", F.xxhash64("host", "html").alias("page"), "html")
 
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            articles = [_hash(max((r.text for r in runs(h.as_py())), key=len, default="")) for h in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(articles, pa.int64())],
-                                             ["host", "page", "article"])
+            yield _table(((host, page, token, n) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
+                          for token, n in {_token(r): len(r.text) for r in _candidates(runs(html))}.items()),
+                         host=pa.string(), page=pa.int64(), token=pa.int64(), length=pa.int64())
 
-    pages = pages.where("html is not null").select("host", F.xxhash64("host", "html").alias("page"), "html")
-    firsts = cut(pages.mapInArrow(longest, "host string, page long, article long")
-                 .groupBy("host", "article").agg(F.min("page").alias("page")))
-    sizes = firsts.groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= min_pages)
-    chosen = Membership.of(firsts.join(sizes, "host"), "page")
+    texts = cut(pages.mapInArrow(lengths, "host string, page long, token long, length long").distinct())
+    firsts = (texts.groupBy("host", "page").agg(F.max(F.struct("length", "token"))["token"].alias("article"))
+              .groupBy("host", "article").agg(F.min("page").alias("page")))
+    sizes = firsts.groupBy("host").agg(F.count("*").alias("n_pages"))
+    chosen = Membership.of(firsts, "page")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(chosen.holds(batch.column(1).to_numpy())))
-            rows = [(host, page, *token, n) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
-                    for token, n in Counter(_tokens(runs(html))).items()]
-            names = ["host", "page", "path", "token", "is_text", "n"]
-            kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 6, kinds)], names)
-
-    # Hashes of (page, occurrences), combined, stand for the vector of occurrences over all pages.
-    vectors = (pages.mapInArrow(tokens, "host string, page long, path long, token long, is_text boolean, n long")
-               .groupBy("host", "path", "token", "is_text")
-               .agg(F.count("*").alias("support"), F.bit_xor(F.xxhash64("page", "n")).alias("vector")))
-    frequent = cut(vectors.join(small(cut(sizes)), "host").where(F.col("support") >= F.col("n_pages") * min_share))
-    classes = frequent.groupBy("host", "vector").agg(F.count("*").alias("tokens")).where("tokens > 1")
-    valid = frequent.join(classes, ["host", "vector"])
-    # Text is part of the template where the element around it is, on all the same pages.
-    around = valid.where("not is_text").select("host", "path", "vector")
-    return (valid.where("is_text").join(around, ["host", "path", "vector"], "left_semi")
-            .groupBy("host").agg(F.collect_set("token").alias("fixed")))
+            yield _table(((host, page, *token) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
+                          for token in _tokens(runs(html))),
+                         host=pa.string(), page=pa.int64(), token=pa.int64(), is_text=pa.bool_())
+
+    # Hashes of pages, combined, stand for the set of pages that have a token.
+    frequent = (pages.mapInArrow(tokens, "host string, page long, token long, is_text boolean").distinct()
+                .join(firsts.select("host", "page"), ["host", "page"], "left_semi")
+                .groupBy("host", "token", "is_text")
+                .agg(F.count("*").alias("support"), F.bit_xor(F.xxhash64("page")).alias("class"))
+                .join(sizes, "host")
+                .where((F.col("support") >= min_pages) & (F.col("support") >= F.col("n_pages") * min_share)))
+    frequent = cut(frequent)
+    classes = (frequent.groupBy("host", "class").agg(F.min("is_text").alias("all_text"), F.max("is_text").alias("text"))
+               .where("text and not all_text").select("host", "class"))
+    return (frequent.join(classes, ["host", "class"])
+            .groupBy("host").agg(F.flatten(F.collect_list(F.array("token", "class"))).alias("fixed")))
+
+
+def _table(rows: Iterator[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True)
 
 
+_element = lru_cache(1 << 16)(_hash)
+
+
 def _token(run: Run) -> int:
     return _hash(f"{run.path}\0{SPACE.sub(' ', run.text).strip()}")
 
 
-def _tokens(page: list[Run]) -> Iterator[tuple[int, int, bool]]:
-    """Elements that hold text, by path, and the text runs in them."""
-    for run in page:
-        if run.text.strip():
-            path = _hash(run.path)
-            yield path, path, False
-            yield path, _token(run), True
+def _candidates(page: list[Run]) -> list[Run]:
+    """Text runs that are returned unless a template has them."""
+    articles = any(r.article and not r.chrome and r.text.strip() for r in page)
+    return [r for r in page if r.article >= articles and not r.chrome and r.text.strip()]
+
+
+def _tokens(page: list[Run]) -> set[tuple[int, bool]]:
+    """Text runs, and the elements around them."""
+    found = _candidates(page)
+    return {(_token(r), True) for r in found} | {(_element(e), False) for e in {e for r in found for e in r.around}}
+
+
+def _is_fixed(run: Run, classes: dict[int, int]) -> bool:
+    """Whether a text run stands in an element of its class."""
+    kind = classes.get(_token(run))
+    if kind is None:
+        return False
+    # An id made from a heading is on the same pages as the heading, in any article.
+    spelled = NO_WORD.sub("", run.text).lower()
+    return any(classes.get(_element(e)) == kind and NO_WORD.sub("", re.split("[.#]", e, maxsplit=1)[-1]).lower() != spelled
+               for e in run.around)
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", url_column: str = "url", **template) -> DataFrame:
@@ -105,19 +128,19 @@ def extract_text(pages: DataFrame, html_column: str = "html", url_column: str =
 
     @F.pandas_udf("string")
     def text(html: pd.Series, fixed: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, set() if f is None else set(f)) for h, f in zip(html, fixed)], dtype=object)
+        return pd.Series([main_text(h, {} if f is None else dict(zip(f[::2], f[1::2]))) for h, f in zip(html, fixed)], dtype=object)
 
     return (named.join(templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed")), "_host", "left")
             .withColumn("text", text(F.col(html_column), F.col("_fixed"))).drop("_host", "_fixed"))
 
 
-def main_text(html: str | None, fixed: set[int]) -> str:
-    """Text of one page's article, without the runs of the template in ``fixed``."""
+def main_text(html: str | None, fixed: dict[int, int]) -> str:
+    """Text of one page's article, without that of the templates in ``fixed``, which has the class of each token."""
     page = runs(html)
     articles = any(r.article and not r.chrome and r.text.strip() for r in page)
     blocks: dict[int, list[Run]] = {}
     for run in page:
-        if run.article >= articles and not run.chrome and not (fixed and _token(run) in fixed):
+        if run.article >= articles and not run.chrome and not (fixed and _is_fixed(run, fixed)):
             blocks.setdefault(run.block, []).append(run)
     lines = []
     for block in blocks.values():
