@@ -80,6 +80,17 @@ def test_fixed_lines_beside_paragraphs_are_left_out(spark):
         i: [text for _, text in found] + ["My summary"] * (i % 2) for i, found in parts.items()}
 
 
+def test_each_layout_of_a_host_has_its_template_and_long_notices_hide_none(spark):
+    notice = "This notice is longer than every paragraph around it. " * 2
+    rows = [(i, "http://a.example/", f"<div class='{'wide' if i % 5 < 3 else 'slim'}'><p>The text of page number {i} is this.</p>"
+             f"<p>{notice if i % 5 < 3 else 'Call us'}</p></div>") for i in range(40)]
+    # Copies of one article that differ in their date only.
+    rows += [(100 + i, "http://b.example/", f"<p>{'An article that many pages copy. ' * 3}</p><p>May {i}</p>") for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"The text of page number {i} is this." for i in range(40))
+    assert all(got[100 + i].startswith("An article") for i in range(12))
+
+
 def test_fingerprints_keep_the_rightmost_minimum_of_each_window(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abc", k=n)) for n in (*range(12), 40, 300)] + [None]

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 from triage.llm.html import Run, runs
 from triage.llm.tables import Membership, cut, small
 
-#: A template shows on this many different pages of a host, and on this share of them.
+#: A template shows on this many different pages of a host.
 MIN_PAGES = 8
-MIN_SHARE = 0.8
+#: A page is a copy if its longest text run of its own is this many times shorter than one it shares.
+COPIED = 4
 SPACE = re.compile(r"[\s\xa0]+")
 NO_WORD = re.compile(r"[\W_]+")
 
@@ -33,11 +34,13 @@ def page_host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """Templates of each host: ``host`` and ``fixed``, an array of token hashes, each followed by its class.
 
-    ``pages`` has ``host`` and ``html``.  Pages that agree in their longest text run are
-    copies and count once, so a copied article does not pass for a template.
+    ``pages`` has ``host`` and ``html``.  Pages with the same article are copies and count
+    once, so a copied article does not pass for a template.  The article is told by the
+    longest text run that few pages have, or, where that is but a date or the like, by the
+    longest of all.
     """
     pages = pages.where("html is not null").select("host", F.xxhash64("host", "html").alias("page"), "html")
 
@@ -48,9 +51,14 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                          host=pa.string(), page=pa.int64(), token=pa.int64(), length=pa.int64())
 
     texts = cut(pages.mapInArrow(lengths, "host string, page long, token long, length long").distinct())
-    firsts = (texts.groupBy("host", "page").agg(F.max(F.struct("length", "token"))["token"].alias("article"))
+    common = (texts.groupBy("host", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+              .select("host", "token", F.lit(True).alias("common")))
+    longest = F.struct("length", "token")
+    articles = (texts.join(common, ["host", "token"], "left").groupBy("host", "page")
+                .agg(F.max(F.when(F.col("common").isNull(), longest)).alias("own"), F.max(longest).alias("any")))
+    firsts = (articles.withColumn("article", F.when(F.col("own.length") * COPIED >= F.col("any.length"), F.col("own.token"))
+                                  .otherwise(F.col("any.token")))
               .groupBy("host", "article").agg(F.min("page").alias("page")))
-    sizes = firsts.groupBy("host").agg(F.count("*").alias("n_pages"))
     chosen = Membership.of(firsts, "page")
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,8 +73,7 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
                 .join(firsts.select("host", "page"), ["host", "page"], "left_semi")
                 .groupBy("host", "token", "is_text")
                 .agg(F.count("*").alias("support"), F.bit_xor(F.xxhash64("page")).alias("class"))
-                .join(sizes, "host")
-                .where((F.col("support") >= min_pages) & (F.col("support") >= F.col("n_pages") * min_share)))
+                .where(F.col("support") >= min_pages))
     frequent = cut(frequent)
     classes = (frequent.groupBy("host", "class").agg(F.min("is_text").alias("all_text"), F.max("is_text").alias("text"))
                .where("text and not all_text").select("host", "class"))
