@@ -41,6 +41,19 @@ def test_languages_are_told_apart_in_held_out_and_mixed_texts(spark):
     assert 0.7 < found[60]["score"] < 0.9 and found[-1]["score"] == 0.0
 
 
+def test_copies_and_long_texts_leave_no_language_unlearned(spark):
+    draw = random.Random(4)
+    say = lambda parts, n: " ".join("".join(draw.choices(parts, k=3)) for _ in range(n))  # made-up languages
+    aa, bb = ["ka", "to", "mi", "ra"], ["sch", "ung", "ver", "zu"]
+    rows = [("aa", text) for text in [say(aa, 30) for _ in range(30)] for _ in range(40)]
+    rows += [("bb", say(bb, 400)) for _ in range(30)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    model = fit_languages(labelled, rows_per_language=20, longest_text=1000)
+    tests = [("aa", say(aa, 20)) for _ in range(20)] + [("bb", say(bb, 20)) for _ in range(20)]
+    found = identify_languages(spark.createDataFrame(tests, "lang string, text string"), model).collect()
+    assert model.labels == ["aa", "bb"] and all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_page_text():
     page = ("<head><title>T</title></head><body><header>Site</header><div class='top-menu'>M</div><article><h1>A &amp; B</h1>"
             "<p>One <b>two</b>\n three<p>Four<script>if (a<b) '</p>'</script><aside>S</aside><ul><li>x<li>y</ul>"

@@ -25,15 +25,23 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", label_column:
                   epochs: int = 3, run_words: int = 30, seed: int = 7) -> crf.Model:
     """Learn word features and transitions from labelled texts.
 
-    The fit takes at most ``rows_per_language`` rows of each label, chosen by a hash of
-    the text, with 1 to ``longest_text`` characters, so that it fits on the driver.
-    Rows with a null text or label are left out.  Raises ValueError if none is left.
+    The fit takes at most ``rows_per_language`` different texts of each label, chosen by a
+    hash of the text, with 1 to ``longest_text`` characters, so that it fits on the driver.
+    Of labels that have only longer texts it takes the first ``longest_text`` characters.
+    Rows with a null or empty text or a null label are left out.  Raises ValueError if
+    none is left.
     """
     usable = (labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label"))
-              .where(F.col("label").isNotNull() & F.length("text").between(1, longest_text)))
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
-    rows = (usable.withColumn("place", F.row_number().over(order))
-            .where(F.col("place") <= rows_per_language).select("label", "text").collect())
+              .where(F.col("label").isNotNull() & (F.length("text") > 0))
+              .withColumns({"long": F.length("text") > longest_text, "hash": F.xxhash64("text")}))
+    order = Window.partitionBy("label").orderBy("long", "hash")
+    chosen = (usable.select("label", "long", "hash").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= rows_per_language)
+              .withColumn("only_long", F.min("long").over(Window.partitionBy("label")))
+              .where("long = only_long").select("label", "long", "hash"))
+    rows = (usable.join(F.broadcast(chosen), ["label", "long", "hash"])
+            .withColumn("text", F.substring("text", 1, longest_text))
+            .groupBy("label", "hash").agg(F.min("text").alias("text")).select("label", "text").collect())
     if not rows:
         raise ValueError("no labelled text to learn languages from")
     rows.sort(key=lambda r: (r["label"], r["text"]))
@@ -108,7 +116,7 @@ def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     letters go, as do those of which no language has ``least_score`` of the words.
     An empty table, or one without labels, is returned as it is.
     """
-    if docs.where("text is not null and lang is not null and length(text) between 1 and 20000").isEmpty():
+    if docs.where("lang is not null and length(text) > 0").isEmpty():
         return docs
     found = identify_languages(docs.withColumnsRenamed({"lang_pred": "_a", "score": "_b"}), fit_languages(docs))
     return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
