@@ -19,3 +19,8 @@ def is_blank(text: Column) -> Column:
 def code_points(text: Column) -> Column:
     """Length in Unicode code points."""
     return F.char_length(text)
+
+
+def plain_label(label: Column) -> Column:
+    """A label in lower case, without characters up to U+0020 at either end."""
+    return F.lower(F.regexp_replace(label, r"^[\x00-\x20]+|[\x00-\x20]+$", ""))

@@ -11,6 +11,7 @@ layout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -28,8 +29,9 @@ DECISION_TREE = "decision_tree"
 RANDOM_FOREST = "random_forest"
 ALGORITHMS = (DECISION_TREE, RANDOM_FOREST)
 
-#: Partitions of the training layout.  Fixed, not a session setting, because seeded fits
-#: depend on it; give a larger number for training sets beyond a few GB.
+#: The training layout has one partition for so many rows, and at least ``FIT_PARTITIONS``.  The
+#: number follows from the rows alone, not from a session setting, because seeded fits depend on it.
+FIT_ROWS = 250_000
 FIT_PARTITIONS = 16
 
 # Spark ML's tree defaults, which the classification jobs rely on.
@@ -66,15 +68,20 @@ def score_rows(model, df: DataFrame) -> DataFrame:
     return scores(model.transform(df))
 
 
+def fit_partitions(rows: int) -> int:
+    """Partitions of the training layout for so many training rows."""
+    return max(FIT_PARTITIONS, math.ceil(rows / FIT_ROWS))
+
+
 def stable_layout(df: DataFrame, key: Sequence[str], order: Sequence[str],
                   partitions: int | None = None) -> DataFrame:
-    """Hash-partition by key to ``partitions`` (`FIT_PARTITIONS` by default) and sort within them.
+    """Hash-partition by key to ``partitions`` (by default as many as `fit_partitions` says) and sort within them.
 
     Makes seeded model fits independent of how the input arrived.  The key
     is a row id, so the partitions are even; ``order`` must order rows fully
     (copies of a row are interchangeable).
     """
-    return df.repartition(partitions or FIT_PARTITIONS, *key).sortWithinPartitions(*order)
+    return df.repartition(partitions or fit_partitions(df.count()), *key).sortWithinPartitions(*order)
 
 
 def persist(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ saved and loaded) any table with the same columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -83,20 +83,32 @@ def featurize_text(train: DataFrame, text: str, label: str, key: str,
     is spread evenly however the input arrived.  The persisted counts then feed
     the dictionary, the IDF fit and the model fit without reading the bodies again.
     """
-    text_stages = feat.text_stages(text, num_buckets)
-    counts_col = text_stages[-1].getOutputCol()
-    hashed = mdl.stable_layout(train.select(key, label, text), [key], [key, label, text], partitions)
-    for stage in text_stages:
+    hashed, text_stages = hash_text(train, text, label, key, num_buckets=num_buckets, partitions=partitions)
+    learned = weigh_terms(mdl.persist(hashed), label, text_stages[-1].getOutputCol())
+    indexer, idf = learned.stages
+    return replace(learned, stages=[indexer, *text_stages, idf])
+
+
+def hash_text(rows: DataFrame, text: str, label: str, key: str, carry: Sequence[str] = (),
+              num_buckets: int = feat.NUM_BUCKETS, partitions: int | None = None) -> tuple[DataFrame, list]:
+    """Hashed term counts of rows in the training layout, with their label and ``carry``; and the text stages."""
+    stages = feat.text_stages(text, num_buckets)
+    columns = [key, label, text, *carry]
+    hashed = mdl.stable_layout(rows.select(columns), [key], columns, partitions)
+    for stage in stages:
         hashed = stage.transform(hashed)
-    counted = mdl.persist(hashed.select(label, counts_col))
+    return hashed.select(label, *carry, stages[-1].getOutputCol()), stages
 
+
+def weigh_terms(counted: DataFrame, label: str, counts_col: str) -> Featurized:
+    """Learn the label dictionary and IDF on stored term counts; the stages apply to term counts as well."""
     labels, train_rows = feat.dictionary_labels(counted, label)
     indexer = feat.label_indexer(labels, label, LABEL_INDEX)
     indexed = indexer.transform(counted)
     idf = feat.fit_idf(indexed, counts_col, FEATURES)
     train_features = idf.transform(indexed).select(LABEL_INDEX, FEATURES)
-    return Featurized(stages=[indexer, *text_stages, idf], labels=labels,
-                      train_rows=train_rows, train_features=train_features, persisted=counted)
+    return Featurized(stages=[indexer, idf], labels=labels, train_rows=train_rows,
+                      train_features=train_features, persisted=counted)
 
 
 def known_labels(test: DataFrame, label: str, labels: Sequence[str]) -> DataFrame:
@@ -282,6 +294,7 @@ def compare_on_test(featurized: Featurized, models: dict[str, PipelineModel], te
 def fit_models(featurized: Featurized, algorithms, seed: int = 42) -> dict[str, PipelineModel]:
     """Fit several models on the same features at once.
 
+    ``algorithms`` names them, or maps a name of each model to its algorithm and parameters.
     Each fit is a series of Spark jobs with driver-side work between them
     (choosing splits from the collected histograms); submitting the fits
     from separate threads lets one model's jobs use the executors while the
@@ -289,12 +302,11 @@ def fit_models(featurized: Featurized, algorithms, seed: int = 42) -> dict[str,
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    algorithms = list(algorithms)
-    if len(algorithms) == 1:
-        return {algorithms[0]: fit_model(featurized, algorithms[0], seed)}
-    with ThreadPoolExecutor(max_workers=len(algorithms)) as pool:
-        futures = {a: pool.submit(fit_model, featurized, a, seed) for a in algorithms}
-        return {a: f.result() for a, f in futures.items()}
+    settings = algorithms if isinstance(algorithms, dict) else {a: (a, {}) for a in algorithms}
+    with ThreadPoolExecutor(max_workers=len(settings)) as pool:
+        futures = {name: pool.submit(fit_model, featurized, algorithm, seed, **params)
+                   for name, (algorithm, params) in settings.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def compare_text(df: DataFrame, text: str, label: str, key: str,
