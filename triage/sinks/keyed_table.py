@@ -25,16 +25,15 @@ BATCH_COLUMN = "_batch"
 ATTEMPT_COLUMN = "_attempt"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one batch of changed rows to a fresh attempt folder of that batch."""
     attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(
         f"{root.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}={attempt}")
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
-                 order: Sequence[str]) -> DataFrame:
-    """Resolve each key to the row with the largest ``order`` tuple.
+def read_changes(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All rows ever written, with their batch id; a batch that was written twice is there twice.
 
     Returns an empty table with the given schema when nothing was written.
     ``schema`` lists the stored columns (without the batch column).
@@ -47,12 +46,27 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequ
     except Exception as err:  # the table folder does not exist yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        return spark.createDataFrame([], T.StructType(stored.fields[:-2]))
-    values = [c for c in schema.names if c not in key and c not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
+        changes = spark.createDataFrame([], stored)
+    return changes.drop(ATTEMPT_COLUMN)
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType, key: Sequence[str],
+                 order: Sequence[str]) -> DataFrame:
+    """Resolve each key to the row with the largest ``order`` tuple.
+
+    Returns an empty table with the given schema when nothing was written.
+    ``schema`` lists the stored columns (without the batch column).
+    """
+    names = [c for c in schema.names if c not in (BATCH_COLUMN, ATTEMPT_COLUMN)]
+    return latest(read_changes(spark, root, schema), key, order).select(*names)
+
+
+def latest(changes: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row with the largest ``order`` tuple of each key, without its batch id."""
+    values = [c for c in changes.columns if c not in key and c != BATCH_COLUMN]
     ordered = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in values if c not in order])
     winner = changes.groupBy(*key).agg(F.max(ordered).alias("_w"))
-    return winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values]).select(
-        *[c for c in schema.names if c not in (BATCH_COLUMN, ATTEMPT_COLUMN)])
+    return winner.select(*key, *[F.col(f"_w.{c}").alias(c) for c in values])
 
 
 def next_batch_id(spark: SparkSession, root: str) -> int:
