@@ -39,7 +39,9 @@ def _read(spark: SparkSession, path: str, as_csv: bool, key: str | None, columns
 
 def _show(df: DataFrame) -> None:
     """Print all rows and whole values; for results of one row per label or column."""
-    df.show(max(1, df.count()), truncate=False)
+    kept = df.persist()
+    kept.show(max(1, kept.count()), truncate=False)
+    kept.unpersist()
 
 
 def _report(df: DataFrame, label: str, **columns: Sequence[str]) -> None:

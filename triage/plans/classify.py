@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -57,9 +58,11 @@ class Evaluation:
     label_col: str
     predictions: DataFrame
 
-    @property
+    @cached_property
     def confusion_matrix(self) -> DataFrame:
-        return metrics.confusion_matrix(self.predictions, self.label_col, PREDICTED)
+        """Actual against predicted labels; test rows are scored at the first use only."""
+        matrix = metrics.confusion_matrix(self.predictions, self.label_col, PREDICTED)
+        return matrix.sparkSession.createDataFrame(matrix.collect(), matrix.schema)  # classes squared at most
 
     @property
     def score(self) -> DataFrame:

@@ -19,7 +19,7 @@ from triage.plans.messages import KEY, LABEL, SEED, TEXT, messages
 from triage.session import exists, list_folders, run_path, state_path
 from triage.sinks import keyed_table
 from triage.sources.schemas import INBOX
-from triage.sources.tables import read_table, table_path
+from triage.sources.tables import read_table, spread, table_path
 
 VERDICT_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -81,7 +81,7 @@ def score_inbox(spark: SparkSession, data_dir: str, model: PipelineModel, table:
     inbox = read_table(spark, data_dir, "inbox")
     batch = keyed_table.next_batch_id(spark, table)
     keyed_table.write_batch(inbox.where(F.col("body").isNull()), set_aside, batch)
-    keyed_table.write_batch(verdicts(model, inbox), table, batch)
+    keyed_table.write_batch(verdicts(model, spread(inbox.select(KEY, "body"))), table, batch)
 
 
 def current_verdicts(spark: SparkSession, table: str) -> DataFrame:
@@ -113,7 +113,7 @@ def inbox_verdict_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = load_or_fit_spam_model(spark, data_dir)
     box = read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
-    scored = model.transform(box.select(KEY, "received_at", F.col("body").alias(TEXT)))
+    scored = model.transform(spread(box.select(KEY, "received_at", F.col("body").alias(TEXT))))
     per_message = scored.groupBy(KEY).agg(F.min("received_at").alias("received_at"),
                                           F.max(classify.PREDICTED).alias("verdict"))
     daily = per_message.groupBy(F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")).alias("day")).agg(

@@ -20,7 +20,7 @@ from triage.operators.split import assign_side, train_test_split
 from triage.plans import classify
 from triage.session import run_path
 from triage.sources.schemas import MESSAGE_TEXT_COLUMNS
-from triage.sources.tables import read_table, table_path
+from triage.sources.tables import read_table, spread, table_path
 
 KEY, LABEL, TEXT = "msg_id", "v1", "v2"
 SEED = 42
@@ -68,7 +68,7 @@ def message_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_length_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label: rows, mean and maximum length in code points, mean token count."""
-    toks = feat.tokens(labelled(spark, data_dir), TEXT, "_tokens")
+    toks = feat.tokens(spread(labelled(spark, data_dir)), TEXT, "_tokens")
     return toks.groupBy(LABEL).agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg(code_points(F.col(TEXT))).alias("mean_chars"),
@@ -170,7 +170,7 @@ def spam_majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- tokens and buckets
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return messages(spark, data_dir).select(KEY, LABEL, TEXT).where(F.col(TEXT).isNotNull())
+    return spread(messages(spark, data_dir).select(KEY, LABEL, TEXT).where(F.col(TEXT).isNotNull()))
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +197,7 @@ def fit_idf_on_train(spark: SparkSession, data_dir: str):
     """Hashed term counts of training bodies and the IDF model learned from them."""
     train, _ = labelled_split(spark, data_dir)
     stages = feat.text_stages(TEXT)
-    counted = train
+    counted = spread(train)
     for stage in stages:
         counted = stage.transform(counted)
     counts_col = stages[-1].getOutputCol()
@@ -223,21 +223,21 @@ def message_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, weight) of test rows, weighted by training IDF."""
     _, test = labelled_split(spark, data_dir)
     stages, idf = fit_idf_on_train(spark, data_dir)
-    return _tf_idf(test, stages, idf)
+    return _tf_idf(spread(test), stages, idf)
 
 
 def inbox_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, bucket, weight) of inbox bodies, weighted by training IDF."""
     stages, idf = fit_idf_on_train(spark, data_dir)
-    inbox = (read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
-             .select(KEY, F.col("body").alias(TEXT)))
+    inbox = spread(read_table(spark, data_dir, "inbox").where(F.col("body").isNotNull())
+                   .select(KEY, F.col("body").alias(TEXT)))
     return _tf_idf(inbox, stages, idf)
 
 
 # ---------------------------------------------------------------- term statistics
 
 def _labelled_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.terms(labelled(spark, data_dir), TEXT)
+    return feat.terms(spread(labelled(spark, data_dir)), TEXT)
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +259,7 @@ def approx_distinct_terms_per_class(spark: SparkSession, data_dir: str) -> DataF
 
 def evaluate_spam(spark: SparkSession, data_dir: str, algorithms=(mdl.RANDOM_FOREST,),
                   split_key: str | None = None) -> list[classify.Evaluation]:
-    return classify.evaluate_text(messages(spark, data_dir), TEXT, LABEL, KEY, algorithms, SEED,
+    return classify.evaluate_text(spread(labelled(spark, data_dir)), TEXT, LABEL, KEY, algorithms, SEED,
                                   split_key=split_key)
 
 
@@ -275,7 +275,7 @@ def spam_tree_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spam_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree and forest on the same split and the same featurized training rows."""
-    return classify.compare_text(messages(spark, data_dir), TEXT, LABEL, KEY, seed=SEED)
+    return classify.compare_text(spread(labelled(spark, data_dir)), TEXT, LABEL, KEY, seed=SEED)
 
 
 def spam_forest_text_keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,7 +312,8 @@ def spam_model_reload_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "spam_model_reload_scoring", table_path(data_dir, "messages")) + "/model"
     mdl.save_model(result.model, path)
     _, test = labelled_split(spark, data_dir)
-    return mdl.load_model(path).transform(test).select(KEY, LABEL, classify.PREDICTED)
+    known = classify.known_labels(test, LABEL, result.labels)
+    return mdl.load_model(path).transform(known).select(KEY, LABEL, classify.PREDICTED)
 
 
 # ---------------------------------------------------------------- arrival delays

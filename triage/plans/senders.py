@@ -64,18 +64,19 @@ def spam_forest_by_sender_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out weighted F1 of the spam forest per sender kind.
 
     The forest is the spam job's (keyed split by msg_id, TF-IDF features
-    learned on train rows).  Test predictions are counted per (sender, actual,
+    learned on train rows), with spam and ham in any spelling as its classes.  Test predictions are counted per (sender, actual,
     predicted) before the sender directory is joined, so a hot sender adds
     one partial row per task.  Columns: kind, test_rows, f1.
     """
     from triage.operators import models as mdl
     from triage.plans import classify
+    from triage.plans.spam_trials import CLASS, with_class
 
-    df = read_table(spark, data_dir, "messages")
-    result = classify.evaluate_text(df, "v2", "v1", "msg_id", (mdl.RANDOM_FOREST,), 42,
+    df = with_class(read_table(spark, data_dir, "messages"))
+    result = classify.evaluate_text(df, "v2", CLASS, "msg_id", (mdl.RANDOM_FOREST,), 42,
                                     carry=["sender_id"])[0]
     per_sender = (result.predictions
-                  .groupBy("sender_id", F.col("v1").alias("actual"),
+                  .groupBy("sender_id", F.col(CLASS).alias("actual"),
                            F.col(classify.PREDICTED).alias("predicted"))
                   .agg(F.count(F.lit(1)).alias("count")))
     kinds = read_table(spark, data_dir, "senders").select("sender_id", "kind")

@@ -27,6 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Rows of a table over all cores, if its files give fewer partitions than there are cores.
+
+    Tokenizing and scoring cost far more than reading, so one large file with a single row group
+    would keep one core busy.  A table with enough partitions is returned as it is: no shuffle at
+    scale.  Meant for scans, whose partitions are known without running anything.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of its Parquet files.
