@@ -38,6 +38,20 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with ``input_`` before it as often as it takes to differ from all columns."""
+    while name.lower() in (c.lower() for c in df.columns):
+        name = f"input_{name}"
+    return name
+
+
+def beside(df: DataFrame, new: dict[str, Column]) -> DataFrame:
+    """All columns of ``df`` and the new ones; a column of ``df`` that has a new one's name gets ``input_`` before its own."""
+    taken = {n.lower() for n in new}
+    kept = [F.col(f"`{c}`").alias(free_name(df, f"input_{c}") if c.lower() in taken else c) for c in df.columns]
+    return df.select(*kept, *(c.alias(n) for n, c in new.items()))
+
+
 class Membership:
     """A Bloom-style filter of fixed size over 64-bit keys, built by Spark.
 
