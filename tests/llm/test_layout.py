@@ -47,3 +47,19 @@ def test_mixture_meets_targets_and_repeats_documents_in_order(spark):
     assert all(abs(target[s] - expected[s]) < 1e-6 and abs(taken[s] - target[s]) <= 0.5 for s in sizes)
     assert in_training_order(docs).count() == sum(len(r["mixture"]["positions"]) for r in mixed)
     assert in_training_order(docs).columns == docs.columns and in_training_order(docs.limit(0)).count() == 0
+
+
+def test_no_operator_loses_a_column_whose_name_it_uses_itself(spark):
+    from datetime import date
+
+    from triage.llm.page_text import extract_text
+    from triage.llm.url_lists import match_url_lists
+
+    names = ["_size", "_order", "_block", "_source", "_before", "_target", "_reached", "_position", "_cell", "_depth", "_host", "_fixed", "_url", "_day"]
+    own = {n: i for i, n in enumerate(names)}
+    docs = spark.createDataFrame(ROWS[:20], DOCS).withColumns({n: F.lit(i) for n, i in own.items()})
+    pages = docs.selectExpr("*", "concat('http://a.example/', doc_id) AS url", "text AS html", "timestamp'2025-01-02' AS fetched_at").drop("text")
+    changes = spark.createDataFrame([("spam", "a.example", date(2025, 1, 1), True)], "list string, entry string, changed_on date, listed boolean")
+    for result in (mix_sources(docs, alternating_schedule(docs)), in_training_order(docs), assign_shards(docs), extract_text(pages), match_url_lists(pages, changes)):
+        rows = result.collect()
+        assert len(rows) >= 20 and all({n: r[n] for n in names} == own for r in rows)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from triage.llm.fingerprints import digest, fingerprint, hashes, likeness
-from triage.llm.language import fit_languages, identify_languages
+from triage.llm.language import fit_languages, identify_languages, keep_identified
 from triage.llm.page_text import extract_text, main_text
 from triage.llm.token_counts import count_tokens
 from triage.llm.url_lists import match_url_lists
@@ -34,13 +34,23 @@ def test_languages_are_told_apart_in_held_out_and_mixed_texts(spark):
     rows = [(lang, say(lang, 40)) for lang in parts for _ in range(60)] + [(None, "ka"), ("aa", None)]
     model = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
     tests = [(lang, say(lang, 25)) for lang in parts for _ in range(30)]
-    tests += [("aa", say("aa", 60) + " " + say("bb", 15)), ("und", None), ("und", ""), ("und", "12 ++ 3")]
+    tests += [("aa", say("aa", 60) + " " + say("bb", 15)), ("und", None), ("und", ""), ("und", "12 ++ 3"), ("und", "½ ² ① _")]
     found = identify_languages(spark.createDataFrame(tests, "score string, text string"), model).collect()
     assert found[0].asDict().keys() == {"text", "lang_pred", "score"}
     assert [r["lang_pred"] for r in found] == [lang for lang, _ in tests]
     assert 0.7 < found[60]["score"] < 0.9 and found[-1]["score"] == 0.0
 
 
+def test_tables_without_labels_have_no_language_and_lose_no_column(spark):
+    docs = spark.createDataFrame([("Hello", None, 1, 2, 3)], "text string, lang string, lang_pred int, language int, input_language int")
+    assert fit_languages(docs) is None and fit_languages(docs.limit(0)) is None
+    assert identify_languages(docs, None).select("lang_pred", "score").collect() == [("und", 0.0)]
+    assert keep_identified(docs).collect() == docs.collect() and keep_identified(docs.limit(0)).count() == 0
+    labelled = docs.union(spark.createDataFrame([("hello you", "en", 4, 5, 6), ("12", "en", 7, 8, 9)], docs.schema))
+    kept = keep_identified(labelled)
+    assert kept.columns == docs.columns and sorted(r.lang_pred for r in kept.collect()) == [1, 4]
+
+
 def test_copies_and_long_texts_leave_no_language_unlearned(spark):
     draw = random.Random(4)
     say = lambda parts, n: " ".join("".join(draw.choices(parts, k=3)) for _ in range(n))  # made-up languages
@@ -71,6 +81,14 @@ def test_wrappers_named_after_a_page_part_keep_the_article():
     assert main_text(f"{side}<article>A longer text</article>", set()) == "A longer text"
 
 
+def test_article_parts_named_after_their_subject_stay():
+    page = ("<article><div class='header'><h1>T</h1></div><h2 id='social-history'>Social history</h2><p>A</p><h2 id='sharing'>Sharing</h2>"
+            "<section id='related-work'><p>Others</p></section><div class='share-buttons'>Share</div><div id='comments'>Nice</div>"
+            "<div class='relatedPosts'><a>More</a></div></article>")
+    assert main_text(page, {}) == "T\nSocial history\nA\nSharing\nOthers"
+    assert main_text("<div><a>Home</a> <a>News</a></div><p><a>Read all of it</a></p><h2><a>Title</a></h2><ul><li><a>x</a></ul>", {}) == "Read all of it\nTitle"
+
+
 def test_what_all_pages_of_a_host_repeat_is_left_out_but_copies_are_not(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><h1>Title {i}</h1><p>Text {i} {'w' * i}</p><div>Join us</div></article>")
             for i in range(12)]

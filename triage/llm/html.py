@@ -33,6 +33,11 @@ CHROME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor",
                 "sponsored", "subscribe", "toolbar", "widget", "widgets"}
 ARTICLE_WORDS = {"article", "entry", "post", "story", "content"}
+#: Words that go with those of page parts in a name, such as "share-buttons"; others make it a name of its own.
+PART_WORDS = {"", "area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "inline", "inner",
+              "items", "left", "links", "list", "main", "posts", "right", "section", "site", "slot", "stories", "top", "unit", "wrap",
+              "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 
 
 @dataclass
@@ -138,10 +143,15 @@ def _close_siblings(stack: list[Element], name: str) -> None:
 
 def _opened(parent: Element, name: str, attributes: str, number: int) -> Element:
     found = {k.lower(): unescape(a or b or c or "") for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
-    words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower()))
     role = found.get("role", "").lower()
-    marks = words & CHROME_WORDS
-    if marks <= {"header", "banner"} and words & ARTICLE_WORDS:
+    names = [set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n).lower()))
+             for n in f"{found.get('class', '')} {found.get('id', '')}".split()]
+    if parent.article:
+        # Sections of an article are named after what they are about, and headings have such ids.
+        marks = set() if name in HEADINGS else set().union(*(n & CHROME_WORDS for n in names if n <= CHROME_WORDS | PART_WORDS)) - {"header", "banner"}
+    else:
+        marks = set().union(*names) & CHROME_WORDS
+    if marks <= {"header", "banner"} and set().union(*names) & ARTICLE_WORDS:
         marks = set()  # the heading of the article itself
     body = "main" if "main" in (name, role) else "article" if "article" in (name, role) else ""
     if name in ("html", "body", "main", "article") or role == "main":

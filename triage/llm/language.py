@@ -6,30 +6,31 @@ language of most of it, and a score that tells how much of it that is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triage.llm import crf, hashing
+from triage.llm.tables import free_name
 
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
                   rows_per_language: int = 400, longest_text: int = 20_000, buckets: int = 1 << 16,
-                  epochs: int = 3, run_words: int = 30, seed: int = 7) -> crf.Model:
+                  epochs: int = 3, run_words: int = 30, seed: int = 7) -> crf.Model | None:
     """Learn word features and transitions from labelled texts.
 
     The fit takes at most ``rows_per_language`` different texts of each label, chosen by a
     hash of the text, with 1 to ``longest_text`` characters, so that it fits on the driver.
     Of labels that have only longer texts it takes the first ``longest_text`` characters.
-    Rows with a null or empty text or a null label are left out.  Raises ValueError if
-    none is left.
+    Rows with a null or empty text or a null label are left out.  Without any other there is
+    nothing to learn, and the result is None.
     """
     usable = (labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label"))
               .where(F.col("label").isNotNull() & (F.length("text") > 0))
@@ -43,31 +44,39 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", label_column:
             .withColumn("text", F.substring("text", 1, longest_text))
             .groupBy("label", "hash").agg(F.min("text").alias("text")).select("label", "text").collect())
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     rows.sort(key=lambda r: (r["label"], r["text"]))
     names = sorted({r["label"] for r in rows})
     return crf.train(hashing.encode([r["text"] for r in rows]), [names.index(r["label"]) for r in rows],
                      names, buckets, epochs, run_words, seed)
 
 
-def identify_languages(docs: DataFrame, model: crf.Model, text_column: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: crf.Model | None, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, from whole texts.
 
     Every word gets a probability of each language by forward-backward; ``lang_pred``
     has the largest mean over the words with a letter (ties: the first label in
     order), and ``score`` is that mean.  Texts that are null or have no letter get
-    ``und`` and 0.0.  Columns of ``docs`` with these names are replaced.
+    ``und`` and 0.0, as all do without a model.  Columns of ``docs`` with these names are replaced.
     """
+    found, language = _with_language(docs, model, text_column)
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    return found.select(*(F.col(f"`{c}`") for c in kept), f"{language}.lang_pred", f"{language}.score")
+
+
+def _with_language(docs: DataFrame, model: crf.Model | None, text_column: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with a column of predicted language and score, and the name of that column."""
+    name, kind = free_name(docs, "language"), "struct<lang_pred:string,score:double>"
+    if model is None:
+        return docs.withColumn(name, F.struct(F.lit(UNDETERMINED), F.lit(0.0)).cast(kind)), name
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = docs.drop("lang_pred", "score")
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf(kind)
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield pd.DataFrame(list(_labels(shared.value, list(texts))), columns=["lang_pred", "score"])
 
-    found = kept.withColumn("_language", label(F.col(text_column)))
-    return found.select(*(F.col(f"`{c}`") for c in kept.columns), "_language.lang_pred", "_language.score")
+    return docs.withColumn(name, label(F.col(text_column))), name
 
 
 def _labels(model: crf.Model, texts: list[str | None]) -> Iterator[tuple[str, float]]:
@@ -116,8 +125,8 @@ def keep_identified(docs: DataFrame, least_score: float = 0.3) -> DataFrame:
     letters go, as do those of which no language has ``least_score`` of the words.
     An empty table, or one without labels, is returned as it is.
     """
-    if docs.where("lang is not null and length(text) > 0").isEmpty():
+    model = fit_languages(docs)
+    if model is None:
         return docs
-    found = identify_languages(docs.withColumnsRenamed({"lang_pred": "_a", "score": "_b"}), fit_languages(docs))
-    return (found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
-            .drop("lang_pred", "score").withColumnsRenamed({"_a": "lang_pred", "_b": "score"}))
+    found, language = _with_language(docs, model)
+    return found.where((F.col(f"{language}.lang_pred") != UNDETERMINED) & (F.col(f"{language}.score") >= least_score)).drop(language)

@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from triage.llm.tables import cut, small
+from triage.llm.tables import cut, free_name, hide, small
 
 #: Leading hash bits that cut each source into blocks, whose word counts are summed first.
 BLOCK_BITS = 12
 MAX_REPEATS = 3
+#: Columns that the mix adds for a while; those of the documents with such names are kept apart.
+WORKING_COLUMNS = ("_size", "_order", "_block", "_source", "_before", "_inside", "_source_size", "_target", "_reached")
 
 
 def mix_sources(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REPEATS, id_column: str = "doc_id",
@@ -36,7 +38,8 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REP
     """
     # Spark's own white-space class in patterns is the ASCII one.
     order = F.xxhash64(F.col(id_column))
-    sized = (docs.drop("mixture")
+    docs, named_back = hide(docs.drop("mixture"), *WORKING_COLUMNS)
+    sized = (docs
              .withColumn("_size", F.coalesce(F.regexp_count(text_column, F.lit(r"\S++")), F.lit(0)).cast("long"))
              .withColumn("_order", order).withColumn("_block", F.shiftright(order, 64 - BLOCK_BITS))
              .withColumn("_source", F.struct(F.col(source_column).alias("name"))))
@@ -56,10 +59,11 @@ def mix_sources(docs: DataFrame, schedule: DataFrame, max_repeats: int = MAX_REP
     starts = F.transform(F.sequence(F.lit(0), F.lit(max_repeats)), lambda i: i * whole + F.col("_before"))
     taken = F.when(size > 0, F.filter(starts, lambda at: at < quota)).otherwise(F.array().cast("array<bigint>"))
     positions = F.transform(taken, lambda at: _when(at / quota, F.col("_reached")))
-    return (placed.withColumn("mixture", F.struct(
+    mixed = (placed.withColumn("mixture", F.struct(
         size.alias("size"), whole.alias("source_size"), F.col("_target").alias("target"),
         (passes * size + rest).cast("long").alias("taken"), positions.alias("positions")))
-        .select(*(F.col(f"`{c}`") for c in docs.columns if c != "mixture"), "mixture"))
+        .select(*(F.col(f"`{c}`") for c in docs.columns), "mixture"))
+    return named_back(mixed)
 
 
 def _targets(blocks: DataFrame, schedule: DataFrame, max_repeats: int) -> DataFrame:
@@ -110,7 +114,8 @@ def in_training_order(docs: DataFrame, **columns) -> DataFrame:
     in part is there in full.
     """
     mixed = mix_sources(docs, alternating_schedule(docs), **columns)
-    return (mixed.withColumn("_position", F.explode("mixture.positions")).orderBy("_position")
+    position = free_name(mixed, "position")
+    return (mixed.withColumn(position, F.explode("mixture.positions")).orderBy(position)
             .select(*(F.col(f"`{c}`") for c in docs.columns)))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage.llm.html import Run, runs
-from triage.llm.tables import Membership, cut, small
+from triage.llm.tables import Membership, cut, hide, small
 
 #: A template shows on this many different pages of a host.
 MIN_PAGES = 8
@@ -28,6 +28,8 @@ MIN_PAGES = 8
 COPIED = 4
 SPACE = re.compile(r"[\s\xa0]+")
 NO_WORD = re.compile(r"[\W_]+")
+#: Elements that hold sentences; a link may be all of one.
+PROSE = re.compile(r"/(?:p|h[1-6]|blockquote)(?:/|$)")
 
 
 def page_host(url: Column) -> Column:
@@ -126,19 +128,20 @@ def extract_text(pages: DataFrame, html_column: str = "html", url_column: str =
     That is the text of ``article`` or ``main`` elements, or of the body on pages without
     them, less menus, page headers, footers, sidebars, notices, adverts, forms, reader
     comments and the host's template.  Outside of articles, blocks made of links only are
-    menus too.  Character references are decoded, white space within a block becomes one
+    menus too, other than paragraphs and headings.  Character references are decoded, white space within a block becomes one
     space, and blocks are joined by a line feed.  Null and empty pages give "".  Pages
     with a null or unusual url share the host "".
     """
-    named = pages.drop("text").withColumn("_host", page_host(F.col(url_column)))
+    pages, named_back = hide(pages.drop("text"), "_host", "_fixed")
+    named = pages.withColumn("_host", page_host(F.col(url_column)))
     templates = small(cut(host_templates(named.select(F.col("_host").alias("host"), F.col(html_column).alias("html")), **template)))
 
     @F.pandas_udf("string")
     def text(html: pd.Series, fixed: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, {} if f is None else dict(zip(f[::2], f[1::2]))) for h, f in zip(html, fixed)], dtype=object)
 
-    return (named.join(templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed")), "_host", "left")
-            .withColumn("text", text(F.col(html_column), F.col("_fixed"))).drop("_host", "_fixed"))
+    return named_back(named.join(templates.select(F.col("host").alias("_host"), F.col("fixed").alias("_fixed")), "_host", "left")
+                      .withColumn("text", text(F.col(html_column), F.col("_fixed"))).drop("_host", "_fixed"))
 
 
 def main_text(html: str | None, fixed: dict[int, int]) -> str:
@@ -152,7 +155,7 @@ def main_text(html: str | None, fixed: dict[int, int]) -> str:
     lines = []
     for block in blocks.values():
         line = SPACE.sub(" ", "".join(r.text for r in block)).strip()
-        if line and (articles or not all(r.linked for r in block if r.text.strip())):
+        if line and (articles or not all(r.linked for r in block if r.text.strip()) or PROSE.search(block[0].path)):
             lines.append(line)
     return "\n".join(lines)
 

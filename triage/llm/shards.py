@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triage.llm.tables import cut, small
+from triage.llm.tables import cut, hide, small
 
 MAX_BYTES = 64 << 20
 #: Address bits that the directory tells apart; more are used only if a shard needs them.
@@ -34,7 +34,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = MAX_BYTES, id_column: str =
         if cells.where((F.col("n_bytes") > max_bytes) & (F.col("n_docs") > 1)).isEmpty():
             break
     directory = small(cut(_directory(cells, bits, max_bytes)))
-    return (docs.drop("shard").withColumn("_cell", F.substring(address, 1, bits))
+    docs, named_back = hide(docs.drop("shard"), "_cell", "_depth")
+    return named_back(docs.withColumn("_cell", F.substring(address, 1, bits))
             .join(directory.select(F.col("cell").alias("_cell"), F.col("depth").alias("_depth")), "_cell", "left")
             .withColumn("shard", F.expr("substring(_cell, 1, _depth)")).drop("_cell", "_depth"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,6 +46,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def hide(df: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with columns of these names renamed, so that they are free to use, and a function that names them back."""
+    renamed = {c: f"hidden_{i}_{c}" for i, c in enumerate(df.columns) if c.lower() in names}
+    return df.withColumnsRenamed(renamed), lambda result: result.withColumnsRenamed({new: old for old, new in renamed.items()})
+
+
 def beside(df: DataFrame, new: dict[str, Column]) -> DataFrame:
     """All columns of ``df`` and the new ones; a column of ``df`` that has a new one's name gets ``input_`` before its own."""
     taken = {n.lower() for n in new}

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triage.llm.tables import hide
+
 FOREVER = "9999-12-31"
 
 
@@ -54,11 +56,12 @@ def match_url_lists(captures: DataFrame, changes: DataFrame, url_column: str = "
     nothing matches, the URL is null or unusual, or the fetch time is null.  The day is
     that of the session's time zone.  A column ``matches`` of ``captures`` is replaced.
     """
-    dated = (captures.drop("matches").withColumn("_url", F.col(url_column))
+    captures, named_back = hide(captures.drop("matches"), "_url", "_day")
+    dated = (captures.withColumn("_url", F.col(url_column))
              .withColumn("_day", F.col(fetched_column).cast("date")))
     visits = dated.select("_url", "_day").dropna().distinct().withColumn("entry", F.explode(url_keys(F.col("_url"))))
     active = (visits.join(entry_intervals(changes), "entry").where("_day >= valid_from and _day < valid_to")
               .groupBy("_url", "_day").agg(F.array_sort(F.collect_set(F.struct("list", "entry"))).alias("matches")))
     nothing = F.array().cast("array<struct<list:string,entry:string>>")
-    return (dated.join(active, ["_url", "_day"], "left").withColumn("matches", F.coalesce("matches", nothing))
-            .drop("_url", "_day"))
+    return named_back(dated.join(active, ["_url", "_day"], "left").withColumn("matches", F.coalesce("matches", nothing))
+                      .drop("_url", "_day"))
