@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import time
 import uuid
 from collections.abc import Callable
@@ -21,12 +22,17 @@ def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and go on from there.
 
     The copy outlives lost executors.  Spark removes it when nothing refers to
-    it any more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    it any more, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on, and
+    shuffled data likewise.  It notices when memory is collected, which a driver with
+    memory to spare puts off until disks are full; so that is asked for here.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(state_root(df.sparkSession))
-    return df.checkpoint()
+    stored = df.checkpoint()
+    gc.collect()
+    context._jvm.System.gc()
+    return stored
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
