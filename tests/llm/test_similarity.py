@@ -9,7 +9,7 @@ from triage.llm.components import connected_components
 from triage.llm.contamination import contaminated_documents, greedy_tiles
 from triage.llm.linking import linked_components
 from triage.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from triage.llm.repeated_passages import repeated_passages
+from triage.llm.repeated_passages import _Paragraphs, repeated_passages
 
 DOCS = "doc_id long, text string"
 
@@ -116,6 +116,23 @@ def test_passages_that_begin_and_end_within_sentences_are_found_whole(spark):
     assert len(got) == len(expected) and {r["doc_id"]: tuple(r)[1:] for r in got} == expected
 
 
+def test_edited_passages_are_found_with_their_edits(spark):
+    """Bands of MinHash values have to find nearly all paragraphs that brute force finds similar."""
+    words, pairs = random.Random(9), []
+    while len(pairs) < 80:
+        sentence = _text(words, words.randint(12, 70), 10**6) + "."
+        edited = _edited(words, sentence, 1)
+        shingles = [{tuple(s.split()[i:i + 5]) for i in range(len(s.split()) - 4)} for s in (sentence, edited)]
+        similar = 100 * len(shingles[0] & shingles[1]) >= 80 * len(shingles[0] | shingles[1])
+        if similar and sentence != edited and all(len(_Paragraphs([s.encode()]).content) == 1 for s in (sentence, edited)):
+            pairs.append((sentence, edited))
+    rows = [(1, " ".join(s for s, _ in pairs))]
+    rows += [(i, f"{_text(words, 20, 10**6)}. {edited} {_text(words, 20, 10**6)}.") for i, (_, edited) in enumerate(pairs, start=2)]
+    found = {(r.doc_id, dict(rows)[r.doc_id][r.start:r.end]) for r in repeated_passages(spark.createDataFrame(rows, DOCS), min_words=10).collect()}
+    whole = [(i, edited) in found for i, (_, edited) in enumerate(pairs, start=2)]
+    assert sum(whole) >= 0.9 * len(pairs)
+
+
 def _tiles(item, text, least):
     free, tiles = ([True] * len(item), [w != 0 for w in text]), []
     while True:

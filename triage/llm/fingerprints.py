@@ -24,7 +24,7 @@ def fingerprint(text: Column, gram_words: int = GRAM_WORDS, window: int = WINDOW
 
     ``position`` is the place of the run's first word, from 0.  Words are separated by
     ASCII white space.  A text with fewer than ``gram_words`` words has one hash of all of
-    them.  Null, empty and blank texts give an empty array.
+    them.  Null, empty and blank texts give an empty array.  A text has fewer than 2**26 words.
     """
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
     triples = min(3, gram_words)
