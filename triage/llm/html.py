@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""",
@@ -141,11 +142,16 @@ def _close_siblings(stack: list[Element], name: str) -> None:
                 break
 
 
+@lru_cache(1 << 16)
+def _name_words(name: str) -> frozenset[str]:
+    """Words of a class name or id, as in ``share-buttons`` or ``relatedPosts``."""
+    return frozenset(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+
+
 def _opened(parent: Element, name: str, attributes: str, number: int) -> Element:
     found = {k.lower(): unescape(a or b or c or "") for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
     role = found.get("role", "").lower()
-    names = [set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", n).lower()))
-             for n in f"{found.get('class', '')} {found.get('id', '')}".split()]
+    names = [_name_words(n) for n in f"{found.get('class', '')} {found.get('id', '')}".split()]
     if parent.article:
         # Sections of an article are named after what they are about, and headings have such ids.
         marks = set() if name in HEADINGS else set().union(*(n & CHROME_WORDS for n in names if n <= CHROME_WORDS | PART_WORDS)) - {"header", "banner"}
