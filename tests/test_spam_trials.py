@@ -20,8 +20,8 @@ def rows(spark):
 
 
 def test_training_layout_grows_with_rows(spark):
-    assert mdl.fit_partitions(0) == mdl.fit_partitions(4_000_000) == 16
-    assert mdl.fit_partitions(4_000_001) == 17 and mdl.fit_partitions(10 ** 9) == 4000
+    assert mdl.fit_partitions(0) == mdl.fit_partitions(400_000) == 16
+    assert mdl.fit_partitions(400_001) == 17 and mdl.fit_partitions(10 ** 9) == 40_000
     assert mdl.stable_layout(spark.range(100), ["id"], ["id"]).rdd.getNumPartitions() == 16
 
 
