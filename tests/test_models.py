@@ -1,5 +1,7 @@
 """Model properties on the small student and message tables."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -140,3 +142,25 @@ def test_document_classifiers_beat_majority(spark):
     assert documents.document_language_classifier(spark, folder).first().f1 > base
     quality = documents.document_quality_classifier(spark, folder).first()
     assert quality.train_rows > 0 and 0.0 <= quality.f1 <= 1.0
+
+
+def test_a_task_of_a_large_fit_stores_a_bounded_part_of_the_rows():
+    for rows in (10**6, 10**7, 10**8):
+        assert rows / mdl.fit_partitions(rows) * 4 * classify.feat.NUM_BUCKETS <= 100e6
+    assert mdl.fit_partitions(100_000) == mdl.FIT_PARTITIONS
+
+
+def test_models_of_many_rows_are_fitted_one_after_the_other(monkeypatch):
+    running, most = set(), []
+
+    def fit(learned, algorithm, seed, **params):
+        running.add(algorithm)
+        time.sleep(0.2)
+        most.append(len(running))
+        running.discard(algorithm)
+
+    monkeypatch.setattr(classify, "fit_model", fit)
+    for rows, together in ((1000, 2), (10**7, 1)):
+        most.clear()
+        classify.fit_models(classify.Featurized([], [], rows, None, None), mdl.ALGORITHMS)
+        assert max(most) == together
