@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from triage.llm.fingerprints import digest, fingerprint, hashes, likeness
 from triage.llm.language import fit_languages, identify_languages, keep_identified
-from triage.llm.page_text import extract_text, main_text
+from triage.llm.page_text import extract_text, host_templates, main_text
 from triage.llm.token_counts import count_tokens
 from triage.llm.url_lists import match_url_lists
 
@@ -122,6 +122,15 @@ def test_each_layout_of_a_host_has_its_template_and_long_notices_hide_none(spark
     assert all(got[100 + i].startswith("An article") for i in range(12))
 
 
+def test_templates_are_found_in_one_reading_of_the_pages(spark, monkeypatch):
+    pages = spark.createDataFrame([("a", f"<div><p>The text of page number {i}</p><p>Call us</p></div>") for i in range(10)] * 2,
+                                  "host string, html string")
+    readings, read = [], type(pages).mapInArrow
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda *args, **options: readings.append(args) or read(*args, **options))
+    found = host_templates(pages).collect()
+    assert len(readings) == 1 and [(r["host"], len(r["fixed"]) > 0) for r in found] == [("a", True)]
+
+
 def test_fingerprints_keep_the_rightmost_minimum_of_each_window(spark):
     draw = random.Random(3)
     texts = [" ".join(draw.choices("abc", k=n)) for n in (*range(12), 40, 300)] + [None]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triage.llm.html import Run, runs
-from triage.llm.tables import Membership, cut, hide, small
+from triage.llm.tables import cut, hide, small
 
 #: A template shows on this many different pages of a host.
 MIN_PAGES = 8
@@ -46,34 +46,31 @@ def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """
     pages = pages.where("html is not null").select("host", F.xxhash64("host", "html").alias("page"), "html")
 
-    def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # One short row per page: hashes of its text runs, then of the elements around them, and the lengths of the runs.
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _table(((host, page, token, n) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
-                          for token, n in {_token(r): len(r.text) for r in _candidates(runs(html))}.items()),
-                         host=pa.string(), page=pa.int64(), token=pa.int64(), length=pa.int64())
-
-    texts = cut(pages.mapInArrow(lengths, "host string, page long, token long, length long").distinct())
-    common = (texts.groupBy("host", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-              .select("host", "token", F.lit(True).alias("common")))
+            yield _table(((host, page, *found) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
+                          if (found := _tokens(runs(html)))[0]),
+                         host=pa.string(), page=pa.int64(), tokens=pa.list_(pa.int64()), lengths=pa.list_(pa.int32()))
+
+    read = cut(pages.mapInArrow(hashes, "host string, page long, tokens array<long>, lengths array<int>")
+               .groupBy("host", "page").agg(F.first("tokens").alias("tokens"), F.first("lengths").alias("lengths")))
+    texts = (read.select("host", "page", F.explode(F.arrays_zip(F.slice("tokens", F.lit(1), F.size("lengths")).alias("token"),
+                                                                F.col("lengths").alias("length"))).alias("run"))
+             .select("host", "page", "run.token", "run.length"))
+    common = small(cut(texts.groupBy("host", "token").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+                       .select("host", "token", F.lit(True).alias("common"))))
     longest = F.struct("length", "token")
     articles = (texts.join(common, ["host", "token"], "left").groupBy("host", "page")
                 .agg(F.max(F.when(F.col("common").isNull(), longest)).alias("own"), F.max(longest).alias("any")))
     firsts = (articles.withColumn("article", F.when(F.col("own.length") * COPIED >= F.col("any.length"), F.col("own.token"))
                                   .otherwise(F.col("any.token")))
               .groupBy("host", "article").agg(F.min("page").alias("page")))
-    chosen = Membership.of(firsts, "page")
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(chosen.holds(batch.column(1).to_numpy())))
-            yield _table(((host, page, *token) for host, page, html in zip(*(c.to_pylist() for c in batch.columns))
-                          for token in _tokens(runs(html))),
-                         host=pa.string(), page=pa.int64(), token=pa.int64(), is_text=pa.bool_())
 
     # Hashes of pages, combined, stand for the set of pages that have a token.
-    frequent = (pages.mapInArrow(tokens, "host string, page long, token long, is_text boolean").distinct()
-                .join(firsts.select("host", "page"), ["host", "page"], "left_semi")
-                .groupBy("host", "token", "is_text")
+    frequent = (read.join(firsts.select("host", "page"), ["host", "page"], "left_semi")
+                .select("host", "page", F.size("lengths").alias("texts"), F.posexplode("tokens").alias("at", "token"))
+                .groupBy("host", "token", (F.col("at") < F.col("texts")).alias("is_text"))
                 .agg(F.count("*").alias("support"), F.bit_xor(F.xxhash64("page")).alias("class"))
                 .where(F.col("support") >= min_pages))
     frequent = cut(frequent)
@@ -105,10 +102,11 @@ def _candidates(page: list[Run]) -> list[Run]:
     return [r for r in page if r.article >= articles and not r.chrome and r.text.strip()]
 
 
-def _tokens(page: list[Run]) -> set[tuple[int, bool]]:
-    """Text runs, and the elements around them."""
+def _tokens(page: list[Run]) -> tuple[list[int], list[int]]:
+    """Text runs, then the elements around them, each once; and the lengths of the text runs."""
     found = _candidates(page)
-    return {(_token(r), True) for r in found} | {(_element(e), False) for e in {e for r in found for e in r.around}}
+    texts = {_token(r): len(r.text) for r in found}
+    return [*texts, *{_element(e) for e in {e for r in found for e in r.around}}], list(texts.values())
 
 
 def _is_fixed(run: Run, classes: dict[int, int]) -> bool:
