@@ -164,3 +164,18 @@ def test_models_of_many_rows_are_fitted_one_after_the_other(monkeypatch):
         most.clear()
         classify.fit_models(classify.Featurized([], [], rows, None, None), mdl.ALGORITHMS)
         assert max(most) == together
+
+
+def test_copies_of_a_frequent_row_do_not_share_a_partition(spark):
+    # Made-up texts: one with 20,500 copies, one with three, one null and 500 single ones.
+    texts = spark.range(21_004).select(F.when(F.col("id") < 20_500, "often").when(F.col("id") < 20_503, "thrice")
+                                       .when(F.col("id") > 20_503, F.col("id").cast("string")).alias("text"))
+    rows = texts.select(F.concat_ws(",", "text").alias("key"), "text")
+    spread = mdl.spread_copies(rows, "key", "layout").cache()
+    counted = lambda df: {tuple(r) for r in df.groupBy("key", "text").count().collect()}
+    assert counted(spread) == counted(rows)
+    blocks = [r["count"] for r in spread.where("text = 'often'").groupBy("layout").count().collect()]
+    assert sorted(blocks) == [500] + [mdl.COPIES] * 20
+    assert spread.where("text != 'often' OR text IS NULL").where("layout != key").count() == 0
+    largest = mdl.stable_layout(spread, ["layout"], ["layout"]).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest < 10_000

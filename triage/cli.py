@@ -26,6 +26,7 @@ from triage.sources.csv import csv_scan
 from triage.sources.schemas import STUDENT_SCORES
 
 ROW_KEY = "_row_key"
+LAYOUT_KEY = "_layout_key"
 
 
 def _read(spark: SparkSession, path: str, as_csv: bool, key: str | None, columns: Sequence[str]) -> DataFrame:
@@ -37,6 +38,12 @@ def _read(spark: SparkSession, path: str, as_csv: bool, key: str | None, columns
     return df.withColumn(ROW_KEY, own)
 
 
+def _learnable(df: DataFrame, key: str | None, columns: Sequence[str]) -> DataFrame:
+    """`ROW_KEY`, the given columns and `LAYOUT_KEY`, which differs from `ROW_KEY` only for many copies of a row without a key column."""
+    rows = df.select(ROW_KEY, *columns)
+    return rows.withColumn(LAYOUT_KEY, F.col(ROW_KEY)) if key else mdl.spread_copies(rows, ROW_KEY, LAYOUT_KEY)
+
+
 def _show(df: DataFrame) -> None:
     """Print all rows and whole values; for results of one row per label or column."""
     kept = df.persist()
@@ -62,7 +69,8 @@ def run_spam(spark: SparkSession, path: str, algorithm: str = mdl.RANDOM_FOREST,
     """Spam job: profile, drop rows without label or text, split, fit, score, evaluate."""
     df = _read(spark, path, as_csv, key, [label, text])
     _report(df, label, text=[label, text])
-    return _evaluate(classify.evaluate_text(df, text, label, ROW_KEY, (algorithm,)))
+    rows = _learnable(df, key, [label, text])
+    return _evaluate(classify.evaluate_text(rows, text, label, LAYOUT_KEY, (algorithm,), split_key=ROW_KEY))
 
 
 def run_students(spark: SparkSession, path: str, as_csv: bool = False, label: str = "skl",
@@ -70,8 +78,9 @@ def run_students(spark: SparkSession, path: str, as_csv: bool = False, label: st
     """Comparison job: profile, set aside invalid rows, one split, tree and forest."""
     df = _read(spark, path, as_csv, key, [*features, label])
     _report(df, label, numeric=list(features))
-    train, test = train_test_split(valid_numeric_rows(df, label, features), 0.7, 42, ROW_KEY)
-    return _evaluate(classify.evaluate_tabular(train, test, features, label, ROW_KEY, mdl.ALGORITHMS))
+    rows = _learnable(df, key, [*features, label])
+    train, test = train_test_split(valid_numeric_rows(rows, label, features), 0.7, 42, ROW_KEY)
+    return _evaluate(classify.evaluate_tabular(train, test, features, label, LAYOUT_KEY, mdl.ALGORITHMS))
 
 
 def main(argv: list[str] | None = None) -> None:
